@@ -11,6 +11,8 @@ as a parallel scan:
    slices instead of owning one task.
 2. One Arrow pass per slice computes the prefixes local to the slice and
    marks the slice's first key and last row.
+   The pass is written to the shared checkpoint folder (``spark.checkpoint.dir``)
+   so every consumer sees the same slices.
 3. The last rows form a summary of at most ``num_partitions`` rows.  For each
    slice, the aggregate of the earlier slices' rows of its first key is
    computed from that summary with a window over the small table, and
@@ -34,6 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chronoweave.context import work_dir
+
 # A slice summary has one row per range partition; keep it far below any broadcast limit.
 MAX_SCAN_PARTITIONS = 200_000
 
@@ -284,6 +288,13 @@ def ordered_scan(df: DataFrame, order: list[str], prefixes: list[Prefix], keys:
 
     out_struct = T.StructType(list(ranged.schema.fields) + _local_fields(df.schema, keys, prefixes))
     local = ranged.mapInArrow(_LocalScan(keys, prefixes, to_arrow_schema(out_struct)), out_struct)
+    # The slice ids must mean the same rows to every consumer below.  Two range
+    # shuffles of one input may sample different bounds, and exchange reuse is
+    # not guaranteed, so the local pass is written once to the shared checkpoint
+    # folder and read back; this also cuts the lineage.
+    path = work_dir(spark, "scan")
+    local.write.parquet(path)
+    local = spark.read.schema(out_struct).parquet(path)
 
     # Slice summary: the last row of every non-empty slice.
     inc_cols = [_inc(name) for p in prefixes for name in p.outputs()]
