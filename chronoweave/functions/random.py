@@ -44,11 +44,12 @@ def uniform_int(seed: int, low: int, high: int, *parts) -> Column:
 
 def lehmer_sql(seed: int, *parts: str) -> str:
     """The same function as SQL text, for checking a job with another engine."""
-    state = f"(({seed} % {MODULUS}) + {MODULUS}) % {MODULUS}"
+    m = f"CAST({MODULUS} AS BIGINT)"
+    state = f"((CAST({seed} AS BIGINT) % {m}) + {m}) % {m}"
     for part in parts:
-        state = f"(({state}) * {MULTIPLIER} + ((({part}) % {MODULUS}) + {MODULUS}) % {MODULUS}) % {MODULUS}"
+        state = f"(({state}) * {MULTIPLIER} + (((CAST({part} AS BIGINT)) % {m}) + {m}) % {m}) % {m}"
     for _ in range(MIX_ROUNDS):
-        state = f"(({state}) * {MULTIPLIER}) % {MODULUS}"
+        state = f"(({state}) * {MULTIPLIER}) % {m}"
     return state
 
 
