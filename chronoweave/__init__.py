@@ -8,6 +8,15 @@ share one skew-safe ordered scan (:mod:`chronoweave.operators.scan`).
 Streaming forms live in :mod:`chronoweave.streaming`.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from chronoweave.context import build_session, work_dir
 
+# Functions and classes of this package that run inside Python workers (Arrow
+# passes, grouped functions, user-function wrappers) are shipped by value, so
+# executors need only PySpark, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "work_dir"]

@@ -114,7 +114,7 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
     after the last on-time row and before the first late row of the window.
     """
     group = keys + ["window_start", "window_end"]
-    cols = group + order + fire_ids + [time_ms, value, "clock_ms"]
+    cols = list(dict.fromkeys(group + order + fire_ids + [time_ms, value, "clock_ms"]))
     base = rows.withColumn("_marker", F.coalesce(marker, F.lit(False))).select(*cols, "_marker")
     schema = base.schema
     out_fields = [schema[c] for c in group] + [T.StructField("kind", T.StringType())] + \
