@@ -104,12 +104,16 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of one table as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files of one table (``<name>*.parquet`` in ``base_dir``) as a stream.
+
+    The declared schema is used; files added later with the same prefix are picked up
+    by later micro-batches.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", base_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(base_dir, f"{name}*.parquet"))
 
 
 def distinct_log_records(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Enrichment and window-join jobs against their SQL statements, on the sf0.01 tables."""
+"""Enrichment and window-join jobs against their SQL statements, on the sf0.01 and odd tables."""
 
 import pytest
 
@@ -22,5 +22,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf001, fn, sql):
-    assert_same_rows(fn(spark, sf001), duck(sf001), sql)
+def test_matches_sql(spark, table_dir, fn, sql):
+    assert_same_rows(fn(spark, table_dir), duck(table_dir), sql)

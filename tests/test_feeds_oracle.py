@@ -1,4 +1,4 @@
-"""Sensor, word and status jobs against their SQL statements or a Python model, on sf0.01."""
+"""Sensor, word and status jobs against their SQL statements or a Python model, on the sf0.01 and odd tables."""
 
 import pytest
 
@@ -24,8 +24,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf001, fn, sql):
-    assert_same_rows(fn(spark, sf001), duck(sf001), sql)
+def test_matches_sql(spark, table_dir, fn, sql):
+    assert_same_rows(fn(spark, table_dir), duck(table_dir), sql)
 
 
 def test_map_upper_suffix_uses_full_unicode_mapping(spark, sf001):

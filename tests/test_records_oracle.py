@@ -1,4 +1,4 @@
-"""Parsing, de-duplication, bounded reads, routing and maps against their SQL statements, on sf0.01."""
+"""Parsing, de-duplication, bounded reads, routing and maps against their SQL statements, on the sf0.01 and odd tables."""
 
 import pytest
 
@@ -18,8 +18,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf001, fn, sql):
-    assert_same_rows(fn(spark, sf001), duck(sf001), sql)
+def test_matches_sql(spark, table_dir, fn, sql):
+    assert_same_rows(fn(spark, table_dir), duck(table_dir), sql)
 
 
 def test_ingest_and_rejects_partition_the_input(spark, sf001):
