@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chronoweave.operators.enrich import enrich_as_of, enrich_latest, latest_versions
 from chronoweave.operators.routing import repeat_rows
+from chronoweave.operators.scan import Prefix, ordered_scan
 from chronoweave.operators.sessions import sessions
 from chronoweave.operators.time import millis_to_time, with_window
 from chronoweave.functions.random import uniform_int, uniform_int_sql
@@ -141,6 +142,21 @@ SELECT gender, seq, copy, id, event_name, city, cnt, score FROM r WHERE rk = 1
 """
 
 
+def running_best_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every matched copy in (seq, copy) order, the best-scored copy of its gender so far.
+
+    The running form of :func:`count_enrich_max_by_gender`: an ordered scan
+    keyed by gender, so a dominant gender is spread over many tasks.
+    """
+    matched = scored_copies(spark, base_dir).filter(F.col("matched")).select(
+        "gender", "seq", "copy", "id", "event_name", "city", "cnt", "score")
+    scanned = ordered_scan(matched, ["seq", "copy"],
+                           [Prefix("best_score", "argmax", "score", carry=("seq", "copy", "id"))], keys=["gender"])
+    return scanned.select("gender", "seq", "copy", F.col("best_score_seq").alias("best_seq"),
+                          F.col("best_score_copy").alias("best_copy"), F.col("best_score_id").alias("best_id"),
+                          "best_score")
+
+
 def enriched_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user 30 s-gap sessions with the user's current gender and city."""
     latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq")

@@ -82,20 +82,20 @@ FROM joined GROUP BY guid, ws
 """
 
 
-def _ranked_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+def _ranked_durations(windowed: DataFrame) -> DataFrame:
     """Joined rows with a duration, ranked longest first (earlier arrival wins ties), top two kept.
 
     ``row_number() <= 2`` is planned with a partial group limit before the shuffle,
     so a busy user's window sends at most two rows per map task.
     """
-    rows = windowed_on_time(spark, base_dir).filter(F.col("duration_ms").isNotNull())
+    rows = windowed.filter(F.col("duration_ms").isNotNull())
     w = Window.partitionBy("guid", "window_start").orderBy(F.col("duration_ms").desc(), *ARRIVAL_ORDER)
     return rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 2)
 
 
 def user_window_top2(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two longest events per user and sliding window, one row per rank."""
-    return _ranked_durations(spark, base_dir).select(
+    return _ranked_durations(windowed_on_time(spark, base_dir)).select(
         "guid", "window_start", "window_end", F.col("rank").cast("int"), "shard", "offset", "duration_ms")
 
 
@@ -111,11 +111,12 @@ FROM ranked WHERE rnk <= 2
 
 def user_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole windowing job: count, mean duration and two longest durations per user and window."""
-    stats = (windowed_on_time(spark, base_dir)
+    windowed = windowed_on_time(spark, base_dir)
+    stats = (windowed
              .groupBy("guid", "window_start", "window_end")
              .agg(F.count(F.lit(1)).alias("events"),
                   (F.sum(F.col("duration_ms").cast("bigint")) / F.count("duration_ms")).alias("avg_duration_ms")))
-    top = (_ranked_durations(spark, base_dir)
+    top = (_ranked_durations(windowed)
            .groupBy("guid", "window_start", "window_end")
            .agg(F.sort_array(F.collect_list(F.struct(F.col("rank"), F.col("duration_ms")))).alias("_top")))
     joined = stats.join(top, ["guid", "window_start", "window_end"], "left")

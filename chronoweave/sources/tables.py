@@ -119,10 +119,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 def distinct_log_records(df: DataFrame) -> DataFrame:
     """Drop records a restarted log reader delivered twice: one row per (shard, offset).
 
-    Repeated records are exact copies, so which copy survives does not matter.
-    Planned as a partial aggregate, so piles of copies collapse before the shuffle.
+    A re-delivered record is an exact copy of the original, so removing exact
+    duplicate rows keeps one row per (shard, offset).  ``distinct`` is a hash
+    aggregate with a partial step in every map task, so piles of copies
+    collapse before the shuffle (``dropDuplicates`` on the key alone would need
+    a sort-based ``first`` over the other columns).
     """
-    return df.dropDuplicates(LOG_KEY)
+    return df.distinct()
 
 
 def event_log(spark: SparkSession, base_dir: str) -> DataFrame:
