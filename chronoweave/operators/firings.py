@@ -14,18 +14,20 @@ columns.  Firings accumulate: no firing purges the window.
 * :func:`evicting_marker_firings`: the same firings where each evaluation first
   removes, for good, markers and rows ``keep_ms`` or more older than the
   window's newest row.  Removal is sequential, so each (key, window) is
-  replayed in arrival order by a grouped Pandas function; windows are bounded
-  in time, so one group is one window of one key.
+  replayed in arrival order; windows are bounded in time, so one group is one
+  window of one key.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chronoweave.operators.scan import Prefix, ordered_scan
+from chronoweave.operators.udfs import sorted_groups
 
 
 def _end_ms() -> Column:
@@ -112,6 +114,8 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
     current rows (markers included), every marker and every row with
     ``time_ms <= m - keep_ms`` is removed permanently.  The on-time firing happens
     after the last on-time row and before the first late row of the window.
+    Each (key, window) is replayed in arrival order inside one Arrow pass over
+    key-partitioned, sorted rows.
     """
     group = keys + ["window_start", "window_end"]
     cols = list(dict.fromkeys(group + order + fire_ids + [time_ms, value, "clock_ms"]))
@@ -121,38 +125,41 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
         [T.StructField(f"fire_{i}", schema[i].dataType) for i in fire_ids] + \
         [T.StructField("rows", T.LongType()), T.StructField("total", T.LongType())]
     out_schema = T.StructType(out_fields)
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        end_ms = int(pd.Timestamp(pdf["window_end"].iloc[0]).value // 1_000_000)
-        current: list[int] = []            # row positions still in the window
-        out = []
-        on_time_due = False
-        on_time_done = False
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def replay(key, table):
+        times = table.column(time_ms).to_pylist()
+        values = table.column(value).to_pylist()
+        markers = table.column("_marker").to_pylist()
+        clocks = table.column("clock_ms").to_pylist()
+        ids = {i: table.column(i).to_pylist() for i in fire_ids}
+        end = table.column("window_end")[0].value
+        end_ms = end // 1000 if table.schema.field("window_end").type.unit == "us" else end
+        current: list[int] = []
+        out = {f.name: [] for f in out_fields}
 
         def fire(kind, at):
             nonlocal current
             if current:
-                m = max(pdf.at[i, time_ms] for i in current)
-                current = [i for i in current
-                           if not pdf.at[i, "_marker"] and pdf.at[i, time_ms] > m - keep_ms]
-            vals = [pdf.at[i, value] for i in current if not pd.isna(pdf.at[i, value])]
-            rec = {c: pdf.at[0, c] for c in group}
-            rec["kind"] = kind
+                m = max(times[i] for i in current)
+                current = [i for i in current if not markers[i] and times[i] > m - keep_ms]
+            vals = [values[i] for i in current if values[i] is not None]
+            for n, c in enumerate(group):
+                out[c].append(key[n])
+            out["kind"].append(kind)
             for i in fire_ids:
-                rec[f"fire_{i}"] = None if at is None else pdf.at[at, i]
-            rec["rows"] = len(current)
-            rec["total"] = int(sum(vals)) if vals else None
-            out.append(rec)
-
-        for pos in range(len(pdf)):
-            clock = pdf.at[pos, "clock_ms"]
-            row_on_time = pd.isna(clock) or clock < end_ms
+                out[f"fire_{i}"].append(None if at is None else ids[i][at])
+            out["rows"].append(len(current))
+            out["total"].append(sum(vals) if vals else None)
+
+        on_time_due = on_time_done = False
+        for pos in range(table.num_rows):
+            row_on_time = clocks[pos] is None or clocks[pos] < end_ms
             if not row_on_time and on_time_due and not on_time_done:
                 fire("on_time", None)
                 on_time_done = True
             current.append(pos)
-            if pdf.at[pos, "_marker"]:
+            if markers[pos]:
                 fire("early", pos)
             elif row_on_time:
                 on_time_due = True
@@ -160,7 +167,6 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
                 fire("late", pos)
         if on_time_due and not on_time_done:
             fire("on_time", None)
-        result = pd.DataFrame(out, columns=[f.name for f in out_fields])
-        return result.astype({"rows": "int64", "total": "Int64"})
+        return pa.table(out, schema=arrow_schema)
 
-    return base.groupBy(*group).applyInPandas(replay, out_schema)
+    return sorted_groups(base, group, order, replay, out_schema)

@@ -12,7 +12,8 @@ the JVM boundary) and keep Spark's partitioning:
   result steps: partial accumulators per key are built inside each map task
   (a combiner) and merged after one shuffle of the partials only.
 * :func:`apply_per_window` - a function of one key's window: key, bounds and all
-  rows in, any rows out (``applyInArrow``); a window is bounded in time.
+  rows in, any rows out; groups are cut from key-partitioned, sorted rows in
+  one Arrow pass (:func:`sorted_groups`), and a window is bounded in time.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_values(fn: Callable[[pd.Series], pd.Series], return_type: T.DataType | str) -> Callable[..., Column]:
@@ -114,11 +119,71 @@ def aggregate_with(df: DataFrame, keys: list[str], value: str, acc: Accumulator,
     return shuffled.mapInPandas(finish, out_schema)
 
 
-def apply_per_window(df: DataFrame, keys: list[str], fn: Callable, schema: T.StructType | str) -> DataFrame:
+def _key_changes(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """For every row: does its key differ from the previous row's? Nulls equal nulls; row 0 is False."""
+    n = table.num_rows
+    change = np.zeros(n, dtype=bool)
+    if n < 2:
+        return change
+    for k in keys:
+        col = table.column(k).combine_chunks()
+        x, y = col.slice(1), col.slice(0, n - 1)
+        both_null = pc.and_(pc.is_null(x), pc.is_null(y))
+        differ = pc.fill_null(pc.not_equal(x, y), True)
+        change[1:] |= np.asarray(pc.if_else(both_null, False, differ).to_numpy(zero_copy_only=False), dtype=bool)
+    return change
+
+
+def sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn: Callable,
+                  schema: T.StructType) -> DataFrame:
+    """Call ``fn(key, rows)`` for every group of ``keys``, its rows sorted by ``order``.
+
+    The rows are hash-partitioned by the keys and sorted within each partition,
+    then one Arrow pass per partition cuts the sorted rows into groups, so
+    Python is entered once per batch rather than once per group.  ``rows`` is
+    a ``pyarrow.Table``; ``fn`` returns a ``pyarrow.Table`` with ``schema``
+    (or None).  A group is held in memory, so keys should bound it (for
+    example a key and a time window).
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches):
+        pending = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if table.num_rows == 0:
+                continue
+            if pending is not None:
+                table = pa.concat_tables([pending, table])
+            change = _key_changes(table, keys)
+            starts = [0] + list(np.flatnonzero(change))
+            outs = []
+            for a, b in zip(starts[:-1], starts[1:]):
+                outs.append(_call(fn, table.slice(a, b - a), keys, arrow_schema))
+            pending = table.slice(starts[-1])
+            for out in outs:
+                if out is not None and out.num_rows:
+                    yield from out.cast(arrow_schema).to_batches()
+        if pending is not None and pending.num_rows:
+            out = _call(fn, pending, keys, arrow_schema)
+            if out is not None and out.num_rows:
+                yield from out.cast(arrow_schema).to_batches()
+
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(run, schema)
+
+
+def _call(fn, rows: pa.Table, keys: list[str], arrow_schema: pa.Schema):
+    key = tuple(rows.column(k)[0].as_py() for k in keys)
+    return fn(key, rows)
+
+
+def apply_per_window(df: DataFrame, keys: list[str], fn: Callable, schema: T.StructType,
+                     order: list[str] | None = None) -> DataFrame:
     """Call ``fn(key, rows)`` once per group of ``keys`` (which include the window bounds).
 
-    ``rows`` is a ``pyarrow.Table`` and ``fn`` returns one; Arrow keeps the
-    per-group cost far below a pandas round trip.  ``fn`` carries no type
-    annotations, so Spark passes the key as the first argument.
+    ``key`` is a tuple of Python values, ``rows`` a ``pyarrow.Table`` (sorted by
+    ``order`` when given) and ``fn`` returns a ``pyarrow.Table``.  A window is
+    bounded in time, so a group fits in a task.
     """
-    return df.groupBy(*keys).applyInArrow(fn, schema)
+    return sorted_groups(df, keys, list(order or []), fn, schema)

@@ -143,13 +143,13 @@ FIRST_AND_LAST_ARROW = pa.schema([("guid", pa.int64()), ("window_start_ms", pa.i
 def first_and_last(key, rows):
     """A window function: the window's first and last event kinds, its event count and time span.
 
-    ``key`` holds the group's values as Arrow scalars and ``rows`` is a ``pyarrow.Table``.
+    ``key`` holds the group's values and ``rows`` is a ``pyarrow.Table``.
     """
     ordered = rows.sort_by([("ts_ms", "ascending"), ("shard", "ascending"), ("offset", "ascending")])
     names = ordered.column("event_name")
     times = ordered.column("ts_ms")
     n = ordered.num_rows
-    return pa.table({"guid": [key[0].as_py()], "window_start_ms": [key[1].as_py()],
+    return pa.table({"guid": [key[0]], "window_start_ms": [key[1]],
                      "first_event": [names[0].as_py()], "last_event": [names[n - 1].as_py()],
                      "events": [n], "span_ms": [times[n - 1].as_py() - times[0].as_py()]},
                     schema=FIRST_AND_LAST_ARROW)
