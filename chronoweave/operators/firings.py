@@ -20,11 +20,9 @@ columns.  Firings accumulate: no firing purges the window.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from chronoweave.operators.scan import Prefix, ordered_scan
 from chronoweave.operators.udfs import sorted_groups
@@ -125,16 +123,10 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
         [T.StructField(f"fire_{i}", schema[i].dataType) for i in fire_ids] + \
         [T.StructField("rows", T.LongType()), T.StructField("total", T.LongType())]
     out_schema = T.StructType(out_fields)
-    arrow_schema = to_arrow_schema(out_schema)
-
-    def replay(key, table):
-        times = table.column(time_ms).to_pylist()
-        values = table.column(value).to_pylist()
-        markers = table.column("_marker").to_pylist()
-        clocks = table.column("clock_ms").to_pylist()
-        ids = {i: table.column(i).to_pylist() for i in fire_ids}
-        end = table.column("window_end")[0].value
-        end_ms = end // 1000 if table.schema.field("window_end").type.unit == "us" else end
+
+    def replay(key, rows):
+        times, values, markers, clocks = rows[time_ms], rows[value], rows["_marker"], rows["clock_ms"]
+        end_ms = rows["window_end"][0] // 1000
         current: list[int] = []
         out = {f.name: [] for f in out_fields}
 
@@ -148,12 +140,12 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
                 out[c].append(key[n])
             out["kind"].append(kind)
             for i in fire_ids:
-                out[f"fire_{i}"].append(None if at is None else ids[i][at])
+                out[f"fire_{i}"].append(None if at is None else rows[i][at])
             out["rows"].append(len(current))
             out["total"].append(sum(vals) if vals else None)
 
         on_time_due = on_time_done = False
-        for pos in range(table.num_rows):
+        for pos in range(len(times)):
             row_on_time = clocks[pos] is None or clocks[pos] < end_ms
             if not row_on_time and on_time_due and not on_time_done:
                 fire("on_time", None)
@@ -167,6 +159,6 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
                 fire("late", pos)
         if on_time_due and not on_time_done:
             fire("on_time", None)
-        return pa.table(out, schema=arrow_schema)
+        return out
 
-    return sorted_groups(base, group, order, replay, out_schema)
+    return sorted_groups(base, group, order, replay, out_schema, as_lists=True)

@@ -135,17 +135,47 @@ def _key_changes(table: pa.Table, keys: list[str]) -> np.ndarray:
 
 
 def sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn: Callable,
-                  schema: T.StructType) -> DataFrame:
+                  schema: T.StructType, as_lists: bool = False) -> DataFrame:
     """Call ``fn(key, rows)`` for every group of ``keys``, its rows sorted by ``order``.
 
     The rows are hash-partitioned by the keys and sorted within each partition,
     then one Arrow pass per partition cuts the sorted rows into groups, so
-    Python is entered once per batch rather than once per group.  ``rows`` is
-    a ``pyarrow.Table``; ``fn`` returns a ``pyarrow.Table`` with ``schema``
-    (or None).  A group is held in memory, so keys should bound it (for
-    example a key and a time window).
+    Python is entered once per batch rather than once per group.  A group is
+    held in memory, so keys should bound it (for example a key and a time window).
+
+    By default ``rows`` is a ``pyarrow.Table`` and ``fn`` returns one (or None).
+    With ``as_lists`` the batch is converted to Python lists once, ``rows`` is a
+    dict of column lists (timestamps as epoch microseconds) and ``fn`` returns
+    a dict of output column lists; one Arrow table is built per batch.
     """
     arrow_schema = to_arrow_schema(schema)
+    names = [f.name for f in arrow_schema]
+
+    def emit(outs):
+        if as_lists:
+            merged = {n: [] for n in names}
+            for out in outs:
+                for n in names:
+                    merged[n].extend(out[n])
+            table = pa.table({n: pa.array(merged[n], type=arrow_schema.field(n).type) for n in names})
+            yield from table.to_batches()
+            return
+        for out in outs:
+            if out is not None and out.num_rows:
+                yield from out.cast(arrow_schema).to_batches()
+
+    def groups(table):
+        change = _key_changes(table, keys)
+        starts = [0] + list(np.flatnonzero(change)) + [table.num_rows]
+        if as_lists:
+            cols = {c: _pylist(table.column(c)) for c in table.column_names}
+            for a, b in zip(starts[:-1], starts[1:]):
+                key = tuple(cols[k][a] for k in keys)
+                yield a, b, key, {c: v[a:b] for c, v in cols.items()}
+        else:
+            for a, b in zip(starts[:-1], starts[1:]):
+                rows = table.slice(a, b - a)
+                yield a, b, tuple(rows.column(k)[0].as_py() for k in keys), rows
 
     def run(batches):
         pending = None
@@ -155,35 +185,32 @@ def sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn: Callable
                 continue
             if pending is not None:
                 table = pa.concat_tables([pending, table])
-            change = _key_changes(table, keys)
-            starts = [0] + list(np.flatnonzero(change))
-            outs = []
-            for a, b in zip(starts[:-1], starts[1:]):
-                outs.append(_call(fn, table.slice(a, b - a), keys, arrow_schema))
-            pending = table.slice(starts[-1])
-            for out in outs:
-                if out is not None and out.num_rows:
-                    yield from out.cast(arrow_schema).to_batches()
+            cut = list(groups(table))
+            last_start = cut[-1][0]
+            outs = [fn(key, rows) for a, b, key, rows in cut[:-1]]
+            pending = table.slice(last_start)
+            yield from emit(outs)
         if pending is not None and pending.num_rows:
-            out = _call(fn, pending, keys, arrow_schema)
-            if out is not None and out.num_rows:
-                yield from out.cast(arrow_schema).to_batches()
+            yield from emit([fn(key, rows) for a, b, key, rows in groups(pending)])
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInArrow(run, schema)
 
 
-def _call(fn, rows: pa.Table, keys: list[str], arrow_schema: pa.Schema):
-    key = tuple(rows.column(k)[0].as_py() for k in keys)
-    return fn(key, rows)
+def _pylist(col) -> list:
+    """Python values of an Arrow column; timestamps become epoch microseconds (no datetime objects)."""
+    if pa.types.is_timestamp(col.type):
+        col = col.cast(pa.timestamp("us", tz=col.type.tz)).cast(pa.int64())
+    return col.to_pylist()
 
 
 def apply_per_window(df: DataFrame, keys: list[str], fn: Callable, schema: T.StructType,
-                     order: list[str] | None = None) -> DataFrame:
+                     order: list[str] | None = None, as_lists: bool = True) -> DataFrame:
     """Call ``fn(key, rows)`` once per group of ``keys`` (which include the window bounds).
 
-    ``key`` is a tuple of Python values, ``rows`` a ``pyarrow.Table`` (sorted by
-    ``order`` when given) and ``fn`` returns a ``pyarrow.Table``.  A window is
+    ``key`` is a tuple of Python values and ``rows`` holds the group's rows sorted
+    by ``order``: a dict of column lists returning a dict of output lists, or
+    with ``as_lists=False`` a ``pyarrow.Table`` returning one.  A window is
     bounded in time, so a group fits in a task.
     """
-    return sorted_groups(df, keys, list(order or []), fn, schema)
+    return sorted_groups(df, keys, list(order or []), fn, schema, as_lists=as_lists)

@@ -13,7 +13,6 @@ import re
 import unicodedata
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,24 +134,14 @@ GROUP BY guid, ts_ms - (((ts_ms % 30000) + 30000) % 30000)
 """
 
 
-FIRST_AND_LAST_ARROW = pa.schema([("guid", pa.int64()), ("window_start_ms", pa.int64()),
-                                  ("first_event", pa.string()), ("last_event", pa.string()),
-                                  ("events", pa.int64()), ("span_ms", pa.int64())])
-
-
 def first_and_last(key, rows):
     """A window function: the window's first and last event kinds, its event count and time span.
 
-    ``key`` holds the group's values and ``rows`` is a ``pyarrow.Table``.
+    ``rows`` holds the window's columns as lists, in (ts_ms, shard, offset) order.
     """
-    ordered = rows.sort_by([("ts_ms", "ascending"), ("shard", "ascending"), ("offset", "ascending")])
-    names = ordered.column("event_name")
-    times = ordered.column("ts_ms")
-    n = ordered.num_rows
-    return pa.table({"guid": [key[0]], "window_start_ms": [key[1]],
-                     "first_event": [names[0].as_py()], "last_event": [names[n - 1].as_py()],
-                     "events": [n], "span_ms": [times[n - 1].as_py() - times[0].as_py()]},
-                    schema=FIRST_AND_LAST_ARROW)
+    names, times = rows["event_name"], rows["ts_ms"]
+    return {"guid": [key[0]], "window_start_ms": [key[1]], "first_event": [names[0]], "last_event": [names[-1]],
+            "events": [len(times)], "span_ms": [times[-1] - times[0]]}
 
 
 def udf_window_function(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +152,8 @@ def udf_window_function(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("guid", T.LongType()), T.StructField("window_start_ms", T.LongType()),
                            T.StructField("first_event", T.StringType()), T.StructField("last_event", T.StringType()),
                            T.StructField("events", T.LongType()), T.StructField("span_ms", T.LongType())])
-    out = apply_per_window(events, ["guid", "window_start_ms"], first_and_last, schema)
+    out = apply_per_window(events, ["guid", "window_start_ms"], first_and_last, schema,
+                           order=["ts_ms", "shard", "offset"])
     return out.select("guid", F.timestamp_millis("window_start_ms").alias("window_start"), "first_event",
                       "last_event", "events", "span_ms")
 
