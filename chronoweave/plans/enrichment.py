@@ -41,7 +41,7 @@ SELECT user_id, seq, gender, city, age, update_ms FROM latest
 def event_enrich_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct event with its user's current profile, or nulls and matched = false."""
     latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq")
-    events = event_log(spark, base_dir).select("shard", "offset", "guid", "event_name", "ts_ms")
+    events = event_log(spark, base_dir, ["guid", "event_name", "ts_ms"])
     return enrich_latest(events, latest, "guid", "user_id", ["gender", "city", "age"]).select(
         "shard", "offset", "guid", "event_name", "ts_ms", "gender", "city", "age", "matched")
 
@@ -55,7 +55,7 @@ FROM ev e LEFT JOIN latest l ON e.guid = l.user_id
 
 def event_enrich_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct event with the profile version that had arrived by its arrival time."""
-    events = event_log(spark, base_dir).select("shard", "offset", "guid", "log_time")
+    events = event_log(spark, base_dir, ["guid", "log_time"])
     versions = load_table(spark, base_dir, "profile_updates")
     enriched = enrich_as_of(events, versions, "guid", "log_time", ["shard", "offset"], "user_id", "log_time", "seq",
                             ["gender", "city", "age"], out_seq="profile_seq")
@@ -160,7 +160,7 @@ def running_best_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
 def enriched_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user 30 s-gap sessions with the user's current gender and city."""
     latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq")
-    per_session = sessions(timed_events(spark, base_dir), "ts_ms", 30_000, keys=["guid"],
+    per_session = sessions(timed_events(spark, base_dir, ["guid", "duration_ms"]), "ts_ms", 30_000, keys=["guid"],
                            tiebreak=["shard", "offset"],
                            aggs=[F.sum(F.col("duration_ms").cast("bigint")).alias("total_duration_ms")])
     return enrich_latest(per_session, latest, "guid", "user_id", ["gender", "city"], matched=None).select(
@@ -183,7 +183,7 @@ FROM g LEFT JOIN latest l ON g.guid = l.user_id
 
 def city_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct users per city and hour of event time; each event's city is as of its arrival."""
-    events = timed_events(spark, base_dir).select("shard", "offset", "guid", "log_time", "ts_ms")
+    events = timed_events(spark, base_dir, ["guid", "log_time"])
     versions = load_table(spark, base_dir, "profile_updates")
     enriched = enrich_as_of(events, versions, "guid", "log_time", ["shard", "offset"], "user_id", "log_time", "seq",
                             ["city"], out_seq="profile_seq")

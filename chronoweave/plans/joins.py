@@ -17,7 +17,7 @@ WINDOW_MS = 5
 
 
 def _sides(spark: SparkSession, base_dir: str):
-    events = timed_events(spark, base_dir).select("shard", "offset", "guid", "ts_ms", "event_name")
+    events = timed_events(spark, base_dir, ["guid", "event_name"])
     updates = load_table(spark, base_dir, "profile_updates").select("seq", "user_id", "update_ms", "city")
     return events, updates
 

@@ -24,6 +24,8 @@ from chronoweave.sources.tables import ARRIVAL_ORDER, timed_events
 WINDOW = "10 seconds"
 LATENESS_MS = 2000
 MARKER = "e0x"
+# The event columns the lateness and trigger jobs read.
+LATENESS_COLUMNS = ["log_time", "guid", "event_name", "ts_ms", "duration_ms"]
 
 
 def _clocked_windows(events: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def _clocked_windows(events: DataFrame) -> DataFrame:
 
 def classified_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct events with time and kind, their 10 s window, clock and lateness status."""
-    events = timed_events(spark, base_dir).filter(F.col("event_name").isNotNull())
+    events = timed_events(spark, base_dir, LATENESS_COLUMNS).filter(F.col("event_name").isNotNull())
     windowed = _clocked_windows(events)
     return windowed.withColumn("status", status_of(F.col("clock_ms"), time_millis("window_end"), LATENESS_MS))
 
@@ -121,7 +123,7 @@ FROM late l LEFT JOIN ontime o ON l.event_name = o.event_name AND l.ws = o.ws
 
 def _accepted_user_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct timed events per user window, kept while the clock is below end plus lateness."""
-    windowed = _clocked_windows(timed_events(spark, base_dir))
+    windowed = _clocked_windows(timed_events(spark, base_dir, LATENESS_COLUMNS))
     accepted = F.col("clock_ms").isNull() | (F.col("clock_ms") < time_millis("window_end") + F.lit(LATENESS_MS))
     return windowed.filter(accepted)
 

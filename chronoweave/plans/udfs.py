@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from chronoweave.context import work_dir
 from chronoweave.operators.udfs import aggregate_with, apply_per_window, flat_map, map_values, map_with_lifecycle
 from chronoweave.sources.custom import read_partitioned
-from chronoweave.sources.tables import SCHEMAS, distinct_log_records, event_log, load_table, stream_table, table_path
+from chronoweave.sources.tables import SCHEMAS, distinct_log_records, load_table, stream_table, table_path, timed_events
 from chronoweave.streaming.runs import run_available
 from chronoweave.streaming.state import GapSessions, keyed_state_stream
 
@@ -119,7 +119,7 @@ class MeanAccumulator:
 
 def udaf_incremental_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean time spent per user in 30 s tumbling event-time windows, by a user accumulator."""
-    events = event_log(spark, base_dir).filter(F.col("ts_ms").isNotNull())
+    events = timed_events(spark, base_dir, ["guid", "duration_ms"])
     windowed = events.withColumn("window_start_ms", F.col("ts_ms") - F.pmod("ts_ms", F.lit(30_000)))
     means = aggregate_with(windowed, ["guid", "window_start_ms"], "duration_ms", MeanAccumulator(),
                            "avg_duration_ms", T.DoubleType())
@@ -146,7 +146,7 @@ def first_and_last(key, rows):
 
 def udf_window_function(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and 30 s tumbling window, a user function over all the window's rows."""
-    events = event_log(spark, base_dir).filter(F.col("ts_ms").isNotNull()).select(
+    events = timed_events(spark, base_dir, ["guid", "event_name"]).select(
         "guid", "shard", "offset", "ts_ms", "event_name",
         (F.col("ts_ms") - F.pmod("ts_ms", F.lit(30_000))).alias("window_start_ms"))
     schema = T.StructType([T.StructField("guid", T.LongType()), T.StructField("window_start_ms", T.LongType()),

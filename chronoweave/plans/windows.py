@@ -44,9 +44,13 @@ def _ts_sql(ms: str) -> str:
     return f"make_timestamp(({ms}) * 1000)"
 
 
+# The event columns the windowing jobs read; page ids are never needed.
+WINDOW_COLUMNS = ["log_time", "guid", "event_name", "ts_ms", "duration_ms"]
+
+
 def windowed_on_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct timed events, once per 30 s sliding window they join under zero lateness."""
-    events = timed_events(spark, base_dir)
+    events = timed_events(spark, base_dir, WINDOW_COLUMNS)
     clocked = with_arrival_clock(events, "ts_ms", ARRIVAL_ORDER)
     windowed = with_window(clocked.withColumn("event_time", millis_to_time("ts_ms")), "event_time",
                            SLIDE_SIZE, SLIDE_STEP)
@@ -157,7 +161,7 @@ def _windowed(events: DataFrame, time_col: str, size: str, slide: str | None = N
 
 def kind_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct users per event kind in 30 s tumbling event-time windows."""
-    events = timed_events(spark, base_dir).withColumn("event_time", millis_to_time("ts_ms"))
+    events = timed_events(spark, base_dir, ["guid", "event_name"]).withColumn("event_time", millis_to_time("ts_ms"))
     return (_windowed(events, "event_time", SLIDE_SIZE)
             .groupBy("event_name", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users")))
@@ -174,7 +178,7 @@ FROM w GROUP BY event_name, ws
 
 def global_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events, distinct users and time spent over all keys in 30 s windows every 10 s."""
-    events = timed_events(spark, base_dir).withColumn("event_time", millis_to_time("ts_ms"))
+    events = timed_events(spark, base_dir, ["guid", "duration_ms"]).withColumn("event_time", millis_to_time("ts_ms"))
     return (_windowed(events, "event_time", SLIDE_SIZE, SLIDE_STEP)
             .groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users"),
@@ -193,7 +197,7 @@ FROM w GROUP BY ws
 
 def global_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events, distinct users and time spent over all keys in 30 s tumbling windows."""
-    events = timed_events(spark, base_dir).withColumn("event_time", millis_to_time("ts_ms"))
+    events = timed_events(spark, base_dir, ["guid", "duration_ms"]).withColumn("event_time", millis_to_time("ts_ms"))
     return (_windowed(events, "event_time", SLIDE_SIZE)
             .groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users"),
@@ -211,7 +215,7 @@ FROM w GROUP BY ws
 
 def arrival_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per kind in 30 s tumbling windows of arrival (processing) time."""
-    return (_windowed(event_log(spark, base_dir), "log_time", SLIDE_SIZE)
+    return (_windowed(event_log(spark, base_dir, ["log_time", "event_name"]), "log_time", SLIDE_SIZE)
             .groupBy("event_name", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("events")))
 
@@ -229,7 +233,7 @@ FROM w GROUP BY event_name, ws_us
 
 def arrival_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct users over all keys in 30 s arrival-time windows every 10 s."""
-    return (_windowed(event_log(spark, base_dir), "log_time", SLIDE_SIZE, SLIDE_STEP)
+    return (_windowed(event_log(spark, base_dir, ["log_time", "guid"]), "log_time", SLIDE_SIZE, SLIDE_STEP)
             .groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users")))
 
@@ -246,7 +250,7 @@ FROM w GROUP BY ws_us
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user event-time sessions closed by a 30 s gap, with count and total time spent."""
-    return sessions(timed_events(spark, base_dir), "ts_ms", SESSION_GAP_MS, keys=["guid"],
+    return sessions(timed_events(spark, base_dir, ["guid", "duration_ms"]), "ts_ms", SESSION_GAP_MS, keys=["guid"],
                     tiebreak=["shard", "offset"],
                     aggs=[F.sum(F.col("duration_ms").cast("bigint")).alias("total_duration_ms")]).select(
         "guid", "session_start", "session_end", "events", "total_duration_ms")
@@ -274,7 +278,7 @@ FROM ({_sessions_sql('guid', 'ts_ms', '30000', ', sum(CAST(duration_ms AS BIGINT
 
 def arrival_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user arrival-time sessions that close after 30 s without arrivals."""
-    events = event_log(spark, base_dir).withColumn("arrival_us", F.unix_micros("log_time"))
+    events = event_log(spark, base_dir, ["guid", "log_time"]).withColumn("arrival_us", F.unix_micros("log_time"))
     labelled = sessions(events, "arrival_us", SESSION_GAP_MS * 1000, keys=["guid"], tiebreak=["shard", "offset"],
                         unit="us")
     return labelled.select("guid", "session_start", "session_end", "events")
@@ -288,7 +292,7 @@ FROM ({_sessions_sql('guid', 'epoch_us(log_time)', '30000000', '', where='')})
 
 def global_event_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions over all events together, closed by 30 s with no event at all."""
-    return sessions(timed_events(spark, base_dir), "ts_ms", SESSION_GAP_MS, keys=[],
+    return sessions(timed_events(spark, base_dir, ["guid"]), "ts_ms", SESSION_GAP_MS, keys=[],
                     tiebreak=["shard", "offset"], aggs=[F.countDistinct("guid").alias("users")]).select(
         "session_start", "session_end", "events", "users")
 
@@ -302,7 +306,7 @@ FROM ({_sessions_sql('', 'ts_ms', '30000', ', count(DISTINCT guid) AS users')})
 def global_count_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ten distinct events in arrival order form one window over all keys; a short tail never fires."""
     return tumbling_count_windows(
-        event_log(spark, base_dir), ARRIVAL_ORDER, 10,
+        event_log(spark, base_dir, ["log_time", "guid", "duration_ms"]), ARRIVAL_ORDER, 10,
         aggs=[F.countDistinct("guid").alias("users"),
               F.sum(F.col("duration_ms").cast("bigint")).alias("total_duration_ms"),
               F.min("log_time").alias("first_log_time"), F.max("log_time").alias("last_log_time")]).select(
@@ -322,7 +326,7 @@ FROM w GROUP BY window_id HAVING count(*) = 10
 def running_duration_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every event in arrival order, the user's running event count and time spent so far."""
     return ordered_scan(
-        event_log(spark, base_dir).select("shard", "offset", "log_time", "guid", "duration_ms"), ARRIVAL_ORDER,
+        event_log(spark, base_dir, ["log_time", "guid", "duration_ms"]), ARRIVAL_ORDER,
         [Prefix("running_events", "count"), Prefix("running_duration_ms", "sum", "duration_ms")],
         keys=["guid"]).select("shard", "offset", "guid", "running_events", "running_duration_ms")
 
@@ -343,7 +347,7 @@ def watermark_annotate(spark: SparkSession, base_dir: str, delay_ms: int = 5000)
     The watermark is the greatest earlier event time minus the out-of-order bound
     minus 1 ms; rows without an event time get one but do not advance it.
     """
-    events = event_log(spark, base_dir).select("shard", "offset", "log_time", "ts_ms")
+    events = event_log(spark, base_dir, ["log_time", "ts_ms"])
     clocked = with_arrival_clock(events, "ts_ms", ARRIVAL_ORDER)
     wm = F.col("clock_ms") - F.lit(delay_ms + 1)
     return clocked.select("shard", "offset", "ts_ms", "log_time", wm.alias("watermark_ms"),

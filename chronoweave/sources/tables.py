@@ -128,11 +128,21 @@ def distinct_log_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def event_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed event log with re-delivered records removed."""
-    return distinct_log_records(load_table(spark, base_dir, "user_events"))
+def event_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The typed event log with re-delivered records removed, optionally only some columns.
 
-
-def timed_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct events that carry an event time."""
-    return event_log(spark, base_dir).filter(F.col("ts_ms").isNotNull())
+    ``(shard, offset)`` identifies a record, so projecting columns (always keeping
+    the identity) before removing copies gives the same rows and shuffles less.
+    """
+    log = load_table(spark, base_dir, "user_events")
+    if columns:
+        log = log.select(*dict.fromkeys(LOG_KEY + list(columns)))
+    return distinct_log_records(log)
+
+
+def timed_events(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct events that carry an event time (the filter reaches the Parquet scan)."""
+    log = load_table(spark, base_dir, "user_events").filter(F.col("ts_ms").isNotNull())
+    if columns:
+        log = log.select(*dict.fromkeys(LOG_KEY + list(columns) + ["ts_ms"]))
+    return distinct_log_records(log)

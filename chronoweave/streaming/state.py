@@ -118,7 +118,7 @@ class GapSessions(StatefulProcessor):
     """Per key, gap-based sessions on an event-time column, closed by event-time timers.
 
     A session is open while rows keep coming at most ``gap_ms`` apart.  Its
-    timer is set at its last time plus the gap; when the watermark passes it,
+    timer is set just after its last time plus the gap; when the watermark reaches it,
     the session is emitted and its state removed, even if the key never sends
     another row.  A row more than the gap after the open session closes it at once.
     """
@@ -146,7 +146,7 @@ class GapSessions(StatefulProcessor):
             return
         state = self.session.get() if self.session.exists() else None
         if state is not None:
-            self.handle.deleteTimer(state[1] + self.gap_ms)
+            self.handle.deleteTimer(state[1] + self.gap_ms + 1)
         closed = []
         for t in pdf[self.time_col]:
             t_ms = int(pd.Timestamp(t).value // 1_000_000)
@@ -158,7 +158,8 @@ class GapSessions(StatefulProcessor):
             else:
                 state = (state[0], max(state[1], t_ms), state[2] + 1)
         self.session.update(state)
-        self.handle.registerTimer(state[1] + self.gap_ms)
+        # rows exactly one gap apart share a session, so close only once the watermark is past that
+        self.handle.registerTimer(state[1] + self.gap_ms + 1)
         if closed:
             yield pd.concat(closed, ignore_index=True)
 
@@ -170,3 +171,51 @@ class GapSessions(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class CountWindows(StatefulProcessor):
+    """Per key, every ``size`` rows (in ``order``) form a count window, emitted when it fills.
+
+    The open window's rows wait in list state across micro-batches; an
+    incomplete window at the end of the input never fires.  ``value`` rows are
+    summarised as the window's row count, first and last order value and the
+    mean and maximum of ``value`` over numbers (nulls and NaN skipped).
+    """
+
+    def __init__(self, key: str, order: str, value: str, size: int):
+        self.key = key
+        self.order = order
+        self.value = value
+        self.size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.buffer = handle.getListState("buffer", T.StructType([T.StructField("o", T.LongType()),
+                                                                  T.StructField("v", T.DoubleType())]))
+        self.fired = handle.getValueState("fired", T.StructType([T.StructField("n", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        held = [(r[0], r[1]) for r in self.buffer.get()]
+        fired = self.fired.get()[0] if self.fired.exists() else 0
+        out = []
+        for o, v in zip(pdf[self.order], pdf[self.value]):
+            v = None if v is None or pd.isna(v) else float(v)
+            held.append((int(o), v))
+            if len(held) == self.size:
+                fired += 1
+                nums = [x for _, x in held if x is not None]
+                out.append((key[0], fired, held[0][0], held[-1][0],
+                            sum(nums) / len(nums) if nums else None, max(nums) if nums else None))
+                held = []
+        self.buffer.clear()
+        if held:
+            self.buffer.put(held)
+        self.fired.update((fired,))
+        if out:
+            yield pd.DataFrame(out, columns=[self.key, "window_id", "first_seq", "last_seq",
+                                             "avg_temperature", "max_temperature"])
+
+    def close(self) -> None:
+        pass

@@ -125,3 +125,21 @@ def test_gap_sessions_close_idle_sessions_by_timer(spark, sf0001):
     # every emitted session is a whole session, and timers closed sessions of idle users
     assert got and got <= batch
     assert len(got) >= len(batch) * 0.9
+
+
+def test_count_windows_stream_matches_batch(spark, sf0001):
+    from pyspark.sql import types as T
+
+    from chronoweave.plans import sensors
+
+    feed = tempfile.mkdtemp(prefix="cw-")
+    _split(f"{sf0001}/sensor_readings.parquet", feed, "sensor_readings", 3, "seq")
+    readings = stream_table(spark, feed, "sensor_readings", max_files_per_trigger=1)
+    schema = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("window_id", T.LongType()),
+                           T.StructField("first_seq", T.LongType()), T.StructField("last_seq", T.LongType()),
+                           T.StructField("avg_temperature", T.DoubleType()),
+                           T.StructField("max_temperature", T.DoubleType())])
+    stream = state.keyed_state_stream(readings, ["sensor_id"], state.CountWindows("sensor_id", "seq", "temperature", 10),
+                                      schema)
+    run_available(stream, os.path.join(feed, "_c"), fmt="parquet", path=os.path.join(feed, "_o"))
+    _same(sensors.sensor_count_windows(spark, sf0001), spark.read.parquet(os.path.join(feed, "_o")))
