@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from chronoweave.operators.scan import Prefix, ordered_scan
 
 
-def latest_versions(changelog: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the version with the greatest ``order``; nulls are values too."""
-    cols = [c for c in changelog.columns]
+def latest_versions(changelog: DataFrame, key: str, order: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the version with the greatest ``order``; nulls are values too.
+
+    ``columns`` limits the attributes carried (the key and order are always kept),
+    so the scan reads only what the caller needs.
+    """
+    cols = list(dict.fromkeys([key, order] + list(columns))) if columns else list(changelog.columns)
     best = changelog.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_v"))
     return best.select("_v.*")
 

@@ -40,7 +40,8 @@ SELECT user_id, seq, gender, city, age, update_ms FROM latest
 
 def event_enrich_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct event with its user's current profile, or nulls and matched = false."""
-    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq")
+    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq",
+                             ["gender", "city", "age"])
     events = event_log(spark, base_dir, ["guid", "event_name", "ts_ms"])
     return enrich_latest(events, latest, "guid", "user_id", ["gender", "city", "age"]).select(
         "shard", "offset", "guid", "event_name", "ts_ms", "gender", "city", "age", "matched")
@@ -76,7 +77,7 @@ FROM asof_pick a LEFT JOIN profile_updates p ON p.seq = a.profile_seq
 
 def event_enrich_split_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity facts with current profiles; route = main when matched, else unmatched with null attributes."""
-    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq")
+    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq", ["gender", "city"])
     facts = load_table(spark, base_dir, "activity_counts").select("seq", "id", "event_name", "cnt")
     enriched = enrich_latest(facts, latest, "id", "user_id", ["gender", "city"])
     return enriched.select("seq", "id", "event_name", "cnt", "gender", "city",
@@ -113,7 +114,7 @@ WHERE cnt > 0
 
 def scored_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity copies with scores, enriched with current profiles (the first half of the job)."""
-    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq")
+    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq", ["gender", "city"])
     return enrich_latest(activity_expand_scores(spark, base_dir), latest, "id", "user_id", ["gender", "city"])
 
 
@@ -159,7 +160,7 @@ def running_best_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user 30 s-gap sessions with the user's current gender and city."""
-    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq")
+    latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq", ["gender", "city"])
     per_session = sessions(timed_events(spark, base_dir, ["guid", "duration_ms"]), "ts_ms", 30_000, keys=["guid"],
                            tiebreak=["shard", "offset"],
                            aggs=[F.sum(F.col("duration_ms").cast("bigint")).alias("total_duration_ms")])

@@ -64,7 +64,7 @@ def merge_latest_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     Ids without changes keep their row; new ids are inserted.  Applying the
     same changes again, in any split into batches, gives the same table.
     """
-    latest = latest_versions(changes, "id", "seq").select(
+    latest = latest_versions(changes, "id", "seq", ["service", "status", "change_time"]).select(
         F.col("id").alias("_cid"), F.col("service").alias("_svc"), F.col("status").alias("_st"),
         F.col("change_time").alias("_t"))
     merged = current.join(latest, current["id"] == latest["_cid"], "full")

@@ -93,7 +93,7 @@ def _ranked_durations(windowed: DataFrame) -> DataFrame:
     so a busy user's window sends at most two rows per map task.
     """
     rows = windowed.filter(F.col("duration_ms").isNotNull())
-    w = Window.partitionBy("guid", "window_start").orderBy(F.col("duration_ms").desc(), *ARRIVAL_ORDER)
+    w = Window.partitionBy("guid", "window_start", "window_end").orderBy(F.col("duration_ms").desc(), *ARRIVAL_ORDER)
     return rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 2)
 
 
