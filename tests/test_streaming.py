@@ -143,3 +143,28 @@ def test_count_windows_stream_matches_batch(spark, sf0001):
                                       schema)
     run_available(stream, os.path.join(feed, "_c"), fmt="parquet", path=os.path.join(feed, "_o"))
     _same(sensors.sensor_count_windows(spark, sf0001), spark.read.parquet(os.path.join(feed, "_o")))
+
+
+def test_lateness_stream_one_row_per_batch_matches_batch(spark):
+    from chronoweave.streaming.lateness import lateness_firings_stream
+
+    # made-up events of one kind, one file each; the last two close the open windows
+    times = [1000, 9999, 10000, 2000, 11999, 3000, 12000, 4000, 100_000, 100_001]
+    feed = tempfile.mkdtemp(prefix="late-")
+    base = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("shard", pa.int32()), ("offset", pa.int64()), ("log_time", pa.timestamp("us", "UTC")),
+                        ("event_name", pa.string()), ("ts_ms", pa.int64()), ("duration_ms", pa.int32())])
+    for i, ts in enumerate(times):
+        path = os.path.join(feed, f"ev-{i:03d}.parquet")
+        pq.write_table(pa.table([[0], [i + 1], [base + dt.timedelta(seconds=i)], ["e01"], [ts], [i + 1]],
+                                schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    events = (spark.readStream.schema("shard int, offset long, log_time timestamp, event_name string, ts_ms long, "
+                                      "duration_ms int").option("maxFilesPerTrigger", 1).parquet(feed))
+    fired = lateness_firings_stream(events, ["event_name"], "ts_ms", "duration_ms", ["log_time", "shard", "offset"],
+                                    ["offset"], 10_000, 2_000)
+    run_available(fired, os.path.join(feed, "_c"), fmt="parquet", path=os.path.join(feed, "_o"))
+    got = sorted((int(r.window_start.timestamp()), r.kind, r.fire_offset, r.rows, r.total)
+                 for r in spark.read.parquet(os.path.join(feed, "_o")).collect() if r.window_start.timestamp() < 90)
+    assert got == sorted([(0, "on_time", None, 2, 3), (0, "late", 4, 3, 7), (0, "late", 6, 4, 13),
+                          (0, "too_late", 8, None, None), (10, "on_time", None, 3, 15)])
