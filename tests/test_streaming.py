@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -168,3 +169,34 @@ def test_lateness_stream_one_row_per_batch_matches_batch(spark):
                  for r in spark.read.parquet(os.path.join(feed, "_o")).collect() if r.window_start.timestamp() < 90)
     assert got == sorted([(0, "on_time", None, 2, 3), (0, "late", 4, 3, 7), (0, "late", 6, 4, 13),
                           (0, "too_late", 8, None, None), (10, "on_time", None, 3, 15)])
+
+
+@pytest.mark.parametrize("keep_ms,expected", [
+    (None, [(0, "early", 3, 2), (0, "early", 5, 3), (0, "on_time", None, 3), (10, "on_time", None, 1)]),
+    (5000, [(0, "early", 3, 2), (0, "early", 5, 1), (0, "on_time", None, 1), (10, "on_time", None, 1)]),
+])
+def test_marker_trigger_stream_one_row_per_batch(spark, keep_ms, expected):
+    from chronoweave.streaming.lateness import marker_trigger_stream
+
+    # made-up events of one user, one file each; the last two close the open windows
+    rows = [(1000, "e01"), (2000, "e01"), (3000, "e0x"), (6000, "e01"), (7000, "E0X"), (10000, "e01"),
+            (100_000, "e01"), (100_001, "e01")]
+    feed = tempfile.mkdtemp(prefix="mark-")
+    base = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("shard", pa.int32()), ("offset", pa.int64()), ("log_time", pa.timestamp("us", "UTC")),
+                        ("guid", pa.int64()), ("event_name", pa.string()), ("ts_ms", pa.int64()),
+                        ("duration_ms", pa.int32())])
+    for i, (ts, name) in enumerate(rows):
+        path = os.path.join(feed, f"ev-{i:03d}.parquet")
+        pq.write_table(pa.table([[0], [i + 1], [base + dt.timedelta(seconds=i)], [1], [name], [ts], [1]],
+                                schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    events = (spark.readStream.schema("shard int, offset long, log_time timestamp, guid long, event_name string, "
+                                      "ts_ms long, duration_ms int").option("maxFilesPerTrigger", 1).parquet(feed)
+              .withColumn("marker", F.coalesce(F.lower("event_name") == "e0x", F.lit(False))))
+    fired = marker_trigger_stream(events, ["guid"], "ts_ms", "duration_ms", ["log_time", "shard", "offset"],
+                                  ["offset"], "marker", 10_000, 2_000, keep_ms=keep_ms)
+    run_available(fired, os.path.join(feed, "_c"), fmt="parquet", path=os.path.join(feed, "_o"))
+    got = sorted((int(r.window_start.timestamp()), r.kind, r.fire_offset, r.rows)
+                 for r in spark.read.parquet(os.path.join(feed, "_o")).collect() if r.window_start.timestamp() < 90)
+    assert got == sorted(expected)
