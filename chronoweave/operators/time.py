@@ -56,7 +56,7 @@ def with_arrival_clock(df: DataFrame, time_ms: str, order: list[str], out: str =
 
 
 def lateness_status(clock_ms: Column, window_end_ms: Column, allowed_lateness_ms: int, delay_ms: int = 0) -> Column:
-    """``on_time``, ``late`` or ``too_late`` for a row judged by its window's end.
+    """``on_time``, ``late`` or ``too_late`` for a row, classified by its window's end.
 
     ``clock_ms`` is the arrival clock; the watermark is the clock minus the
     out-of-order delay.  A row is on time while the watermark is below the end,

@@ -1,7 +1,7 @@
 """Windowing jobs over the event log: time, session and count windows.
 
 Every job starts from the distinct event records (a record re-delivered with
-the same ``(shard, offset)`` counts once).  Jobs that drop late rows judge a
+the same ``(shard, offset)`` counts once).  Jobs that drop late rows test a
 row against each of its windows with the arrival clock: the greatest event
 time among rows that arrived earlier (arrival order is ``log_time``, then
 ``shard``, then ``offset``), over all users.  A row joins a window only while
