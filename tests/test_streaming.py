@@ -200,3 +200,52 @@ def test_marker_trigger_stream_one_row_per_batch(spark, keep_ms, expected):
     got = sorted((int(r.window_start.timestamp()), r.kind, r.fire_offset, r.rows)
                  for r in spark.read.parquet(os.path.join(feed, "_o")).collect() if r.window_start.timestamp() < 90)
     assert got == sorted(expected)
+
+
+def test_dedup_log_table_survives_restarts(spark, sf0001):
+    from chronoweave.plans import records
+    from chronoweave.streaming import tables
+
+    staged = tempfile.mkdtemp(prefix="staged-log-")
+    chunks = _split(f"{sf0001}/user_events.parquet", staged, "user_events", 3, "log_time")
+    feed = tempfile.mkdtemp(prefix="log-")
+    out, ckpt = os.path.join(feed, "_table"), os.path.join(feed, "_ckpt")
+    for chunk in chunks:
+        os.link(chunk, os.path.join(feed, os.path.basename(chunk)))
+        tables.dedup_log_to_table(spark, feed, out, ckpt)
+    tables.dedup_log_to_table(spark, feed, out, ckpt)
+    _same(records.event_replay_dedup(spark, sf0001), tables.read_batch_table(spark, out))
+
+
+def test_enrichment_reloads_the_dimension_per_batch(spark, sf0001):
+    from chronoweave.operators.enrich import latest_versions
+    from chronoweave.plans import enrichment
+    from chronoweave.sources.tables import load_table
+    from chronoweave.streaming import tables
+
+    feed = tempfile.mkdtemp(prefix="facts-")
+    _split(f"{sf0001}/user_events.parquet", feed, "user_events", 2, "log_time")
+    facts = (stream_table(spark, feed, "user_events", max_files_per_trigger=1)
+             .withWatermark("log_time", "1 hour").dropDuplicates(["shard", "offset", "log_time"])
+             .select("shard", "offset", "guid", "event_name", "ts_ms"))
+    loads = []
+
+    def load_latest(session):
+        loads.append(1)
+        return latest_versions(load_table(session, sf0001, "profile_updates"), "user_id", "seq",
+                               ["gender", "city", "age"])
+
+    out = os.path.join(feed, "_out")
+    tables.enrich_with_reloaded_dimension(facts, load_latest, "guid", "user_id", ["gender", "city", "age"], out,
+                                          os.path.join(feed, "_ckpt"))
+    assert len(loads) >= 2
+    _same(enrichment.event_enrich_snapshot(spark, sf0001), tables.read_batch_table(spark, out))
+
+
+def test_sensor_ingest_stream_matches_table(spark, sf0001):
+    from chronoweave.plans import sensors
+
+    out = tempfile.mkdtemp(prefix="sensors-")
+    run_available(sensors.sensor_ingest_stream(spark, sf0001), os.path.join(out, "c"), fmt="parquet",
+                  path=os.path.join(out, "o"))
+    _same(sensors.sensor_ingest(spark, sf0001), spark.read.parquet(os.path.join(out, "o")))
