@@ -158,6 +158,20 @@ def running_best_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
                           "best_score")
 
 
+RUNNING_BEST_BY_GENDER_SQL = f"""
+WITH {_LATEST_SQL},
+copies AS (SELECT seq, CAST(c AS INTEGER) AS copy, id, cnt,
+                  {uniform_int_sql(SCORE_SEED, 1, 999, 'seq', 'c')} AS score
+           FROM activity_counts, range(1, cnt + 1) t(c) WHERE cnt > 0),
+m AS (SELECT c.*, l.gender FROM copies c JOIN latest l ON c.id = l.user_id),
+b AS (SELECT gender, seq, copy,
+             arg_max(struct_pack(s := seq, c := copy, i := id, v := score), (score, -seq, -copy))
+               OVER (PARTITION BY gender ORDER BY seq, copy ROWS UNBOUNDED PRECEDING) AS best
+      FROM m)
+SELECT gender, seq, copy, best.s AS best_seq, best.c AS best_copy, best.i AS best_id, best.v AS best_score FROM b
+"""
+
+
 def enriched_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user 30 s-gap sessions with the user's current gender and city."""
     latest = latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq", ["gender", "city"])

@@ -75,8 +75,9 @@ FROM s WHERE status = 'too_late'
 
 def late_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour of event time and kind, how many events were on time, late and too late."""
+    # the hour is cut from epoch milliseconds, so it is UTC whatever the session time zone
     classified = classified_events(spark, base_dir).withColumn(
-        "hour_start", F.date_trunc("hour", F.col("event_time")))
+        "hour_start", F.timestamp_millis(F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000))))
     return classified.groupBy("hour_start", "event_name").agg(
         F.count(F.when(F.col("status") == "on_time", 1)).alias("on_time"),
         F.count(F.when(F.col("status") == "late", 1)).alias("late"),

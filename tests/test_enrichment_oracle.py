@@ -13,6 +13,7 @@ CASES = [
     (E.event_enrich_split_unmatched, E.EVENT_ENRICH_SPLIT_UNMATCHED_SQL),
     (E.activity_expand_scores, E.ACTIVITY_EXPAND_SCORES_SQL),
     (E.count_enrich_max_by_gender, E.COUNT_ENRICH_MAX_BY_GENDER_SQL),
+    (E.running_best_by_gender, E.RUNNING_BEST_BY_GENDER_SQL),
     (E.enriched_user_sessions, E.ENRICHED_USER_SESSIONS_SQL),
     (E.city_window_counts, E.CITY_WINDOW_COUNTS_SQL),
     (J.user_profile_window_join, J.USER_PROFILE_WINDOW_JOIN_SQL),
