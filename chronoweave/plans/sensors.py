@@ -46,7 +46,8 @@ def sensor_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Re-sent readings (same sensor, time and value) count once.
     """
-    readings = load_table(spark, base_dir, "sensor_readings").dropDuplicates(["sensor_id", "ts_s", "temperature"])
+    # distinct groups null with null and NaN with NaN, which is what "equal" means here
+    readings = load_table(spark, base_dir, "sensor_readings").select("sensor_id", "ts_s", "temperature").distinct()
     windowed = with_window(readings.withColumn("event_time", seconds_to_time("ts_s")), "event_time", "1 minute")
     t = clean_temperature()
     return windowed.groupBy("sensor_id", "window_start", "window_end").agg(

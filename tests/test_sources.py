@@ -30,3 +30,36 @@ def test_sensor_rounds_are_repeatable_and_in_range(spark):
     assert {r.sensor_id for r in a} == {f"sensor_{i}" for i in range(1, 11)}
     assert all(0 <= r.temperature < 100 for r in a)
     assert a[10].ts_s == a[0].ts_s + 1
+
+
+def test_custom_source_reads_as_stream(spark, sf0001):
+    import os
+    import tempfile
+
+    from chronoweave.sources.custom import read_partitioned
+    from chronoweave.sources.tables import SCHEMAS, load_table
+    from chronoweave.streaming.runs import run_available
+
+    out = tempfile.mkdtemp(prefix="custom-")
+    stream = read_partitioned(spark, f"{sf0001}/user_events.parquet", SCHEMAS["user_events"], stream=True)
+    run_available(stream, os.path.join(out, "c"), fmt="parquet", path=os.path.join(out, "o"))
+    got = sorted(map(tuple, spark.read.parquet(os.path.join(out, "o")).collect()))
+    assert got == sorted(map(tuple, load_table(spark, sf0001, "user_events").collect()))
+
+
+def test_custom_reader_hooks_run_per_partition(spark, sf0001):
+    from chronoweave.sources.custom import PartitionReader, read_partitioned
+    from chronoweave.sources.tables import SCHEMAS
+
+    class EvenOffsets(PartitionReader):
+        """A user-written reader: keeps records with an even offset."""
+
+        def read(self, partition):
+            import pyarrow.compute as pc
+
+            for batch in super().read(partition):
+                yield batch.filter(pc.equal(pc.bit_wise_and(batch.column("offset"), 1), 0))
+
+    df = read_partitioned(spark, f"{sf0001}/user_events.parquet", SCHEMAS["user_events"], reader_cls=EvenOffsets)
+    offsets = [r.offset for r in df.select("offset").collect()]
+    assert offsets and all(o % 2 == 0 for o in offsets)
