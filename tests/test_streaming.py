@@ -249,3 +249,29 @@ def test_sensor_ingest_stream_matches_table(spark, sf0001):
     run_available(sensors.sensor_ingest_stream(spark, sf0001), os.path.join(out, "c"), fmt="parquet",
                   path=os.path.join(out, "o"))
     _same(sensors.sensor_ingest(spark, sf0001), spark.read.parquet(os.path.join(out, "o")))
+
+
+def test_word_count_recovers_from_a_crash_mid_batch(spark, sf0001):
+    from chronoweave.plans import words
+    from chronoweave.streaming.words import TotalsSink, read_totals, totals_stream
+
+    class CrashAfterWrite(TotalsSink):
+        """A sink that fails once, after writing batch 1, as a lost executor would leave it."""
+
+        crashed = False
+
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            if batch_id == 1 and not CrashAfterWrite.crashed:
+                CrashAfterWrite.crashed = True
+                raise RuntimeError("made-up crash for the test")
+
+    feed = tempfile.mkdtemp(prefix="crash-")
+    _split(f"{sf0001}/word_lines.parquet", feed, "word_lines", 3, "seq")
+    out, ckpt = os.path.join(feed, "_totals"), os.path.join(feed, "_ckpt")
+    lines = stream_table(spark, feed, "word_lines", max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        run_available(totals_stream(lines), ckpt, foreach_batch=CrashAfterWrite(out), output_mode="update")
+    lines = stream_table(spark, feed, "word_lines", max_files_per_trigger=1)
+    run_available(totals_stream(lines), ckpt, foreach_batch=TotalsSink(out), output_mode="update")
+    _same(words.word_count_totals(spark, sf0001), read_totals(spark, out))
