@@ -55,28 +55,28 @@ def enrich_as_of(facts: DataFrame, versions: DataFrame, fact_key: str, fact_time
 
     A version arriving at the same instant as a fact counts as earlier.  Facts
     without a candidate get null attributes.  ``fact_ids`` must identify a fact.
+    The scan carries the chosen version's attributes with it (an argmax over
+    ``dim_seq``), so no join back to the changelog is needed and a hot key's
+    current version cannot skew one.
     """
     fact_cols = facts.columns
     tagged_facts = facts.select(
         F.col(fact_key).alias("_key"), F.col(fact_time).alias("_t"), F.lit(1).alias("_tag"),
         *[F.col(c).cast("bigint").alias(f"_id{i}") for i, c in enumerate(fact_ids)],
         F.lit(None).cast("bigint").alias("_vseq"),
+        *[F.lit(None).cast(versions.schema[a].dataType).alias(f"_a_{a}") for a in attrs],
         F.struct(*[F.col(c) for c in fact_cols]).alias("_fact"))
     tagged_versions = versions.select(
         F.col(dim_key).alias("_key"), F.col(dim_time).alias("_t"), F.lit(0).alias("_tag"),
         *[F.col(dim_seq).cast("bigint").alias(f"_id{i}") if i == 0 else F.lit(0).cast("bigint").alias(f"_id{i}")
           for i in range(len(fact_ids))],
         F.col(dim_seq).cast("bigint").alias("_vseq"),
+        *[F.col(a).alias(f"_a_{a}") for a in attrs],
         F.lit(None).cast(tagged_facts.schema["_fact"].dataType).alias("_fact"))
     merged = tagged_facts.unionByName(tagged_versions)
     order = ["_t", "_tag"] + [f"_id{i}" for i in range(len(fact_ids))]
-    scanned = ordered_scan(merged, order, [Prefix(out_seq, "max", "_vseq")], keys=["_key"],
+    carry = tuple(f"_a_{a}" for a in attrs)
+    scanned = ordered_scan(merged, order, [Prefix(out_seq, "argmax", "_vseq", carry=carry)], keys=["_key"],
                            num_partitions=num_partitions)
-    picked = scanned.filter(F.col("_tag") == 1).select("_fact.*", out_seq)
-    dim = versions.select(F.col(dim_seq).alias("_dseq"), *[F.col(a) for a in attrs])
-    with_version = picked.filter(F.col(out_seq).isNotNull())
-    without = picked.filter(F.col(out_seq).isNull())
-    joined = with_version.join(dim, with_version[out_seq] == dim["_dseq"], "inner").drop("_dseq")
-    for a in attrs:
-        without = without.withColumn(a, F.lit(None).cast(versions.schema[a].dataType))
-    return joined.unionByName(without)
+    return scanned.filter(F.col("_tag") == 1).select(
+        "_fact.*", F.col(out_seq), *[F.col(f"{out_seq}__a_{a}").alias(a) for a in attrs])
