@@ -104,3 +104,48 @@ def test_keyed_list_state_and_ttl(spark):
     ttl = spark.createDataFrame(ttl_rows, "seq long, k string, v string, t timestamp")
     lists = expiring_lists(ttl, ["k"], ["seq"], "t", 5, "v", out="h")
     assert [r.h for r in lists.orderBy("seq").collect()] == ["a", "ab", "abc", "d"]
+
+
+def _join_sides(spark, sh_ts=1):
+    left = spark.createDataFrame([("1", "aa", 1), ("2", "bb", 1), ("2", "bbbb", 1), ("3", "cc", 1)],
+                                 "id string, name string, ts_ms long")
+    right = spark.createDataFrame([("1", "10", "bj", 1), ("1", "12", "sh", sh_ts), ("2", "30", "xian", 1),
+                                   ("4", "60", "guangzhou", 1)], "rid string, age string, city string, rts long")
+    return left, right
+
+
+def test_window_join_kinds(spark):
+    from chronoweave.operators.joins import window_join
+
+    left, right = _join_sides(spark)
+
+    def pairs(how):
+        return sorted(((r.name, r.city) for r in window_join(left, right, "id", "rid", "ts_ms", "rts", 5, how)
+                       .collect()), key=repr)
+
+    assert pairs("inner") == [("aa", "bj"), ("aa", "sh"), ("bb", "xian"), ("bbbb", "xian")]
+    assert (None, "guangzhou") in pairs("right") and ("cc", None) in pairs("left")
+    assert len(pairs("full")) == 6
+    left, right = _join_sides(spark, sh_ts=5)
+    assert ("aa", "sh") not in pairs("inner")
+
+
+def test_window_cogroup_groups(spark):
+    from chronoweave.operators.joins import window_cogroup
+
+    left, right = _join_sides(spark)
+    grouped = window_cogroup(left, right, "id", "rid", "ts_ms", "rts", 5,
+                             left_aggs=[lambda l: F.count(l).alias("n_left")],
+                             right_aggs=[lambda r: F.count(r).alias("n_right")])
+    got = sorted((r.key, r.n_left, r.n_right) for r in grouped.collect())
+    assert got == [("1", 1, 2), ("2", 2, 1), ("3", 1, 0), ("4", 0, 1)]
+
+
+def test_as_of_enrichment_sees_only_earlier_versions(spark):
+    from chronoweave.operators.enrich import enrich_as_of
+
+    facts = spark.createDataFrame([(1, 1, 1), (3, 1, 3), (5, 1, 5)], "seq long, id long, t long")
+    users = spark.createDataFrame([(2, 1, "10", "bj", 2), (4, 1, "12", "sh", 4)],
+                                  "vseq long, uid long, age string, address string, vt long")
+    got = enrich_as_of(facts, users, "id", "t", ["seq"], "uid", "vt", "vseq", ["address"])
+    assert sorted((r.seq, r.address) for r in got.collect()) == [(1, None), (3, "bj"), (5, "sh")]
