@@ -70,7 +70,7 @@ _ASOF_SQL = """asof_pick AS (
 
 EVENT_ENRICH_ASOF_SQL = f"""
 WITH {_ASOF_SQL}
-SELECT a.shard, a."offset", a.guid, a.log_time, a.profile_seq, p.gender, p.city, p.age
+SELECT a.shard, a."offset", a.guid, a.log_time AT TIME ZONE 'UTC' AS log_time, a.profile_seq, p.gender, p.city, p.age
 FROM asof_pick a LEFT JOIN profile_updates p ON p.seq = a.profile_seq
 """
 

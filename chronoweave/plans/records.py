@@ -63,7 +63,7 @@ q AS (SELECT *,
 """
 
 EVENT_LINE_INGEST_SQL = _PARSED_SQL + """
-SELECT shard, "offset", log_time, CAST(parts[1] AS BIGINT) AS guid, parts[2] AS event_name,
+SELECT shard, "offset", log_time AT TIME ZONE 'UTC' AS log_time, CAST(parts[1] AS BIGINT) AS guid, parts[2] AS event_name,
        CAST(parts[3] AS BIGINT) AS ts_ms, parts[4] AS page_id, make_timestamp(CAST(parts[3] AS BIGINT) * 1000) AS event_time
 FROM q WHERE reason IS NULL
 """
@@ -76,7 +76,7 @@ def event_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 EVENT_LINE_REJECTS_SQL = _PARSED_SQL + """
-SELECT shard, "offset", log_time, line, reason FROM q WHERE reason IS NOT NULL
+SELECT shard, "offset", log_time AT TIME ZONE 'UTC' AS log_time, line, reason FROM q WHERE reason IS NOT NULL
 """
 
 
@@ -85,7 +85,10 @@ def event_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return event_log(spark, base_dir)
 
 
-EVENT_REPLAY_DEDUP_SQL = "SELECT DISTINCT * FROM user_events"
+EVENT_REPLAY_DEDUP_SQL = """
+SELECT DISTINCT shard, "offset", log_time AT TIME ZONE 'UTC' AS log_time, guid, event_name, ts_ms, page_id, duration_ms
+FROM user_events
+"""
 
 
 def bounded_log_read(log: DataFrame, end_offset: int) -> DataFrame:
@@ -98,7 +101,10 @@ def kafka_bounded_read(spark: SparkSession, base_dir: str, end_offset: int = 50_
     return bounded_log_read(load_table(spark, base_dir, "user_events"), end_offset)
 
 
-KAFKA_BOUNDED_READ_SQL = 'SELECT DISTINCT * FROM user_events WHERE "offset" < 50000'
+KAFKA_BOUNDED_READ_SQL = """
+SELECT DISTINCT shard, "offset", log_time AT TIME ZONE 'UTC' AS log_time, guid, event_name, ts_ms, page_id, duration_ms
+FROM user_events WHERE "offset" < 50000
+"""
 
 
 def union_event_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,8 +50,8 @@ WITH c AS (SELECT DISTINCT * FROM status_updates),
 p AS (SELECT *, lag(change_time) OVER (PARTITION BY id ORDER BY seq) AS prev FROM c),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(change_time) - epoch_us(prev) >= 5000000 THEN 1 ELSE 0 END)
                 OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS burst FROM p)
-SELECT seq, id, change_time,
-       first_value(change_time) OVER (PARTITION BY id, burst ORDER BY seq) AS burst_start,
+SELECT seq, id, change_time AT TIME ZONE 'UTC' AS change_time,
+       first_value(change_time) OVER (PARTITION BY id, burst ORDER BY seq) AT TIME ZONE 'UTC' AS burst_start,
        coalesce(string_agg(status, '') OVER (PARTITION BY id, burst ORDER BY seq ROWS UNBOUNDED PRECEDING), '')
          AS history
 FROM s
@@ -87,7 +87,7 @@ l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq D
 SELECT coalesce(l.id, s.id) AS id,
        CASE WHEN l.id IS NOT NULL THEN l.service ELSE s.service END AS service,
        CASE WHEN l.id IS NOT NULL THEN l.status ELSE s.status END AS status,
-       CASE WHEN l.id IS NOT NULL THEN l.change_time ELSE s.updated_time END AS updated_time
+       (CASE WHEN l.id IS NOT NULL THEN l.change_time ELSE s.updated_time END) AT TIME ZONE 'UTC' AS updated_time
 FROM status_current s FULL OUTER JOIN l ON s.id = l.id
 """
 

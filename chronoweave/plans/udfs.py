@@ -194,7 +194,10 @@ def source_custom_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_log_records(raw)
 
 
-SOURCE_CUSTOM_PARTITIONED_SQL = "SELECT DISTINCT * FROM user_events"
+SOURCE_CUSTOM_PARTITIONED_SQL = """
+SELECT DISTINCT shard, "offset", log_time AT TIME ZONE 'UTC' AS log_time, guid, event_name, ts_ms, page_id, duration_ms
+FROM user_events
+"""
 
 # Severity of each service status, as rows written in the job itself.
 STATUS_SEVERITY_ROWS = [("UP", 0, "healthy"), ("DEGRADED", 1, "impaired"), ("DOWN", 2, "failed")]

@@ -318,7 +318,7 @@ WITH ev AS ({_DISTINCT_SQL}),
 n AS (SELECT *, row_number() OVER (ORDER BY log_time, shard, "offset") AS rn FROM ev),
 w AS (SELECT (rn - 1) // 10 + 1 AS window_id, * FROM n)
 SELECT window_id, count(*) AS events, count(DISTINCT guid) AS users, sum(CAST(duration_ms AS BIGINT)) AS total_duration_ms,
-       min(log_time) AS first_log_time, max(log_time) AS last_log_time
+       min(log_time) AT TIME ZONE 'UTC' AS first_log_time, max(log_time) AT TIME ZONE 'UTC' AS last_log_time
 FROM w GROUP BY window_id HAVING count(*) = 10
 """
 
@@ -358,5 +358,5 @@ WATERMARK_ANNOTATE_SQL = f"""
 WITH ev AS ({_DISTINCT_SQL}),
 c AS (SELECT *, max(ts_ms) OVER (ORDER BY log_time, shard, "offset"
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5001 AS watermark_ms FROM ev)
-SELECT shard, "offset", ts_ms, log_time, watermark_ms, ts_ms <= watermark_ms AS behind FROM c
+SELECT shard, "offset", ts_ms, log_time AT TIME ZONE 'UTC' AS log_time, watermark_ms, ts_ms <= watermark_ms AS behind FROM c
 """
