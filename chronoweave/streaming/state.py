@@ -32,6 +32,13 @@ def keyed_state_stream(df: DataFrame, keys: list[str], processor: StatefulProces
         statefulProcessor=processor, outputStructType=output_schema, outputMode=output_mode, timeMode=time_mode)
 
 
+def _millis(times: pd.Series) -> list[int]:
+    """Epoch milliseconds of a timestamp column (naive values are UTC)."""
+    if getattr(times.dt, "tz", None) is not None:
+        times = times.dt.tz_convert("UTC").dt.tz_localize(None)
+    return ((times - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)).astype("int64").tolist()
+
+
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [r for r in rows if len(r)]
     if not frames:
@@ -134,11 +141,11 @@ class GapSessions(StatefulProcessor):
             T.StructField("start_ms", T.LongType()), T.StructField("last_ms", T.LongType()),
             T.StructField("events", T.LongType())]))
 
-    def _emit(self, key, start_ms, last_ms, events) -> pd.DataFrame:
-        return pd.DataFrame({self.key: [key[0]],
-                             "session_start": [pd.Timestamp(start_ms, unit="ms", tz="UTC")],
-                             "session_end": [pd.Timestamp(last_ms + self.gap_ms, unit="ms", tz="UTC")],
-                             "events": [events]})
+    def _frame(self, key, sessions: list[tuple[int, int, int]]) -> pd.DataFrame:
+        return pd.DataFrame({self.key: [key[0]] * len(sessions),
+                             "session_start": pd.to_datetime([s[0] for s in sessions], unit="ms", utc=True),
+                             "session_end": pd.to_datetime([s[1] + self.gap_ms for s in sessions], unit="ms", utc=True),
+                             "events": [s[2] for s in sessions]})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _gather(rows, [self.time_col])
@@ -148,12 +155,11 @@ class GapSessions(StatefulProcessor):
         if state is not None:
             self.handle.deleteTimer(state[1] + self.gap_ms + 1)
         closed = []
-        for t in pdf[self.time_col]:
-            t_ms = int(pd.Timestamp(t).value // 1_000_000)
+        for t_ms in _millis(pdf[self.time_col]):
             if state is None:
                 state = (t_ms, t_ms, 1)
             elif t_ms - state[1] > self.gap_ms:
-                closed.append(self._emit(key, *state))
+                closed.append(state)
                 state = (t_ms, t_ms, 1)
             else:
                 state = (state[0], max(state[1], t_ms), state[2] + 1)
@@ -161,13 +167,13 @@ class GapSessions(StatefulProcessor):
         # rows exactly one gap apart share a session, so close only once the watermark is past that
         self.handle.registerTimer(state[1] + self.gap_ms + 1)
         if closed:
-            yield pd.concat(closed, ignore_index=True)
+            yield self._frame(key, closed)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if self.session.exists():
             state = self.session.get()
             self.session.clear()
-            yield self._emit(key, *state)
+            yield self._frame(key, [tuple(state)])
 
     def close(self) -> None:
         pass
