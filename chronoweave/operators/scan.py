@@ -20,7 +20,10 @@ as a parallel scan:
 4. Catalyst expressions combine the carried value with the local prefix.
 
 The order must be total (unique per row); otherwise ties are broken by
-whatever order the shuffle delivers.
+whatever order the shuffle delivers.  The scan is for tables: calling
+:func:`ordered_scan` runs the slice pass at once (a job writing to the
+checkpoint folder); streams keep running state in keyed state stores instead
+(:mod:`chronoweave.streaming.state`).
 """
 
 from __future__ import annotations

@@ -99,8 +99,7 @@ class ExpiringList(StatefulProcessor):
         items = [r[0] for r in self.items.get()] if self.meta.exists() else []
         start_ms, last_ms = self.meta.get() if self.meta.exists() else (None, None)
         out_start, out_hist = [], []
-        for t, v in zip(pdf[self.time_col], pdf[self.value]):
-            t_ms = int(pd.Timestamp(t).value // 1_000_000)
+        for t_ms, v in zip(_millis(pdf[self.time_col]), pdf[self.value]):
             if last_ms is not None and t_ms - last_ms >= self.ttl_ms:
                 items, start_ms = [], None
                 self.items.clear()
