@@ -1,9 +1,9 @@
 """Keyed list state over arrival order: running concatenation and expiring lists.
 
 Batch forms of list state.  The output itself grows with the square of a
-key's list length (each row carries the whole list so far), so these run as
-windows partitioned by the key; the streaming forms keep the list in state
-(see :mod:`chronoweave.streaming.state`).
+list's length (each row carries the whole list so far), so concatenation runs
+as a window per list; the streaming forms keep the list in state (see
+:mod:`chronoweave.streaming.state`).
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronoweave.operators.scan import Prefix, ordered_scan
+
 
 def running_concat(df: DataFrame, keys: list[str], order: list[str], value: str, out: str = "history",
                    items: str | None = None, sep: str = "") -> DataFrame:
@@ -33,12 +35,22 @@ def expiring_lists(df: DataFrame, keys: list[str], order: list[str], access_time
     Every row is an access (a null value appends nothing but still refreshes the
     list).  When a row comes ``ttl`` or more after the key's previous access, the
     old list is discarded first and a new list starts with this row.
+
+    Bursts are found with two ordered scans (the previous access of the key,
+    then the latest burst start), so a key with a very long history is spread
+    over many tasks; only the concatenation runs per (key, burst).  ``order``
+    must be a single numeric column that totally orders a key's rows.
     """
-    w_prev = Window.partitionBy(*keys).orderBy(*order)
-    prev = F.lag(access_time).over(w_prev)
-    gap = F.unix_micros(F.col(access_time)) - F.unix_micros(prev)
-    starts = df.withColumn(
-        "_start", F.when(prev.isNull() | (gap >= F.lit(int(ttl_seconds * 1_000_000))), F.col(access_time)))
-    w_run = w_prev.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = starts.withColumn(burst_start, F.last("_start", ignorenulls=True).over(w_run)).drop("_start")
+    if len(order) != 1:
+        raise ValueError("expiring_lists needs one numeric order column")
+    seq = order[0]
+    prev = ordered_scan(df, order, [Prefix("_prev", "argmax", seq, inclusive=False, carry=(access_time,))],
+                        keys=keys)
+    gap = F.unix_micros(F.col(access_time)) - F.unix_micros(F.col(f"_prev_{access_time}"))
+    starts = prev.withColumn(
+        "_start_seq", F.when(F.col("_prev").isNull() | (gap >= F.lit(int(ttl_seconds * 1_000_000))), F.col(seq)))
+    labelled = ordered_scan(starts.drop("_prev", f"_prev_{access_time}"), order,
+                            [Prefix("_burst", "argmax", "_start_seq", carry=(access_time,))], keys=keys)
+    labelled = (labelled.withColumn(burst_start, F.col(f"_burst_{access_time}"))
+                .drop("_start_seq", "_burst", f"_burst_{access_time}"))
     return running_concat(labelled, keys + [burst_start], order, value, out=out, sep=sep)
