@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoweave.llm.common import per_text, saved, table
-from chronoweave.llm.components import connected_components
+from chronoweave.llm.components import connected_components, roots
 
 #: Bit groups as (lowest bit, width); together they cover all 64 bits.
 GROUPS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
@@ -78,19 +78,6 @@ def _matches(group: np.ndarray, tile: np.ndarray, prints: np.ndarray, most_bits:
     return (np.concatenate(left), np.concatenate(right)) if left else (at, at)
 
 
-def _roots(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """The smallest index reachable from each of ``n`` indexes over the links left-right."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        low = np.minimum(root[left], root[right])
-        np.minimum.at(root, left, low)
-        np.minimum.at(root, right, low)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _link_tiles(most_bits: int):
     """Arrow pass over rows (group, tile, print) sorted by group: links to the first fingerprint each row can reach.
 
@@ -100,7 +87,7 @@ def _link_tiles(most_bits: int):
     def links(rows: pa.Table) -> pa.RecordBatch:
         group, tile, prints = (rows.column(c).to_numpy() for c in ("group", "tile", "print"))
         left, right = _matches(group, tile, prints.view("u8"), most_bits)
-        root = _roots(left, right, len(prints))
+        root = roots(left, right, len(prints))
         moved = np.flatnonzero(root != np.arange(len(root)))
         return pa.record_batch({"a": prints[moved], "b": prints[root[moved]]})
 
