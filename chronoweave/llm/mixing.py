@@ -48,7 +48,7 @@ def source_rates(docs: DataFrame, weights: dict[str | None, float] | None = None
     if weights is None:
         weighed = sizes.withColumn("weight", F.pow("size", F.lit(flatten)))
     else:
-        given = docs.sparkSession.createDataFrame(list(weights.items()), "name string, weight double")
+        given = docs.sparkSession.createDataFrame([(name, float(w)) for name, w in weights.items()], "name string, weight double")
         weighed = sizes.join(given, F.col("source").eqNullSafe(F.col("name")), "left").fillna(0.0, ["weight"])
     weighed = saved(weighed)
     total, weight = weighed.agg(F.sum("size"), F.sum("weight")).first()
