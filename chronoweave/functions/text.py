@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A base-10 signed 64-bit integer as written by a log producer: ASCII digits,
 # an optional leading sign, nothing else (no spaces, no decimal point).
-_STRICT_INTEGER = r"^[+-]?[0-9]+$"
+_STRICT_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -26,7 +26,7 @@ def split_fields(line, delimiter: str = ",") -> Column:
     """
     line = _col(line)
     escaped = "\\" + delimiter if delimiter in r".$|()[]{}^?*+\\" else delimiter
-    stripped = F.regexp_replace(line, f"({escaped})+$", "")
+    stripped = F.regexp_replace(line, f"({escaped})+\\z", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -52,5 +52,6 @@ def expiring_lists(df: DataFrame, keys: list[str], order: list[str], access_time
     labelled = ordered_scan(starts.drop("_prev", f"_prev_{access_time}"), order,
                             [Prefix("_burst", "argmax", "_start_seq", carry=(access_time,))], keys=keys)
     labelled = (labelled.withColumn(burst_start, F.col(f"_burst_{access_time}"))
-                .drop("_start_seq", "_burst", f"_burst_{access_time}"))
-    return running_concat(labelled, keys + [burst_start], order, value, out=out, sep=sep)
+                .drop("_start_seq", f"_burst_{access_time}"))
+    # A burst is told by the row that starts it: two of them may start at the same time.
+    return running_concat(labelled, keys + ["_burst"], order, value, out=out, sep=sep).drop("_burst")

@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 from chronoweave.operators.scan import Prefix, ordered_scan
 
 
+# A timestamp counts microseconds in 64 bits.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def millis_to_time(c) -> Column:
-    """Epoch milliseconds to a UTC ``timestamp`` (not ``timestamp_ntz``, which watermarks reject)."""
-    return F.timestamp_millis(F.col(c) if isinstance(c, str) else c)
+    """Epoch milliseconds to a UTC ``timestamp`` (not ``timestamp_ntz``, which watermarks reject); null if out of its range."""
+    millis = F.col(c) if isinstance(c, str) else c
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def seconds_to_time(c) -> Column:

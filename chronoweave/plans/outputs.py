@@ -17,13 +17,11 @@ from chronoweave.functions.text import join_rendered
 from chronoweave.plans.records import label_events
 from chronoweave.sinks.files import HourlyFileWriter, LabelFanout, hour_bucket, read_fanout, read_hourly_files, write_text
 from chronoweave.sinks.kafka import keyless_messages
-from chronoweave.sources.tables import event_log, stream_table
+from chronoweave.sources.tables import distinct_log_stream, event_log, stream_table
 from chronoweave.streaming.runs import run_available
 
 EVENT_TEXT_COLS = ["guid", "event_name", "ts_ms", "page_id", "duration_ms"]
 FANOUT_LABELS = ["marker", "no_page", "main"]
-# How long a re-delivered copy of a log record can trail the original in arrival time.
-REPLAY_HORIZON = "1 hour"
 
 
 def event_lines_text(events: DataFrame, cols: list[str] = EVENT_TEXT_COLS) -> DataFrame:
@@ -41,11 +39,8 @@ def events_to_text_files(spark: SparkSession, base_dir: str, out_dir: str | None
 def deduplicated_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The event log as a stream, with re-delivered copies dropped within the replay horizon.
 
-    Copies share ``log_time``, so the watermark on it bounds the de-duplication state.
     """
-    return (stream_table(spark, base_dir, "user_events")
-            .withWatermark("log_time", REPLAY_HORIZON)
-            .dropDuplicates(["shard", "offset", "log_time"]))
+    return distinct_log_stream(stream_table(spark, base_dir, "user_events"))
 
 
 def events_to_hourly_files(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -22,37 +22,43 @@ from pyspark.sql import DataFrame
 from chronoweave.operators.enrich import latest_versions
 
 
-def _q(name: str) -> str:
-    return f'"{name.upper()}"'
+def _q(name: str, dialect: str = "standard") -> str:
+    return f"`{name}`" if dialect == "mysql" else f'"{name.upper()}"'
 
 
-def merge_statement(target: str, staging: str, key: list[str], cols: list[str], dialect: str = "standard") -> str:
-    """The statement that upserts every staging row into the target."""
-    non_key = [c for c in cols if c not in key]
+def merge_statement(target: str, staging: str, key: list[str], cols: list[str], order: str,
+                    dialect: str = "standard") -> str:
+    """The statement that upserts every staging row into the target unless the target has a later change.
+
+    ``order`` is one of ``cols``; the target keeps it, so an older batch sent again changes nothing.
+    """
+    non_key = [c for c in cols if c not in key and c != order] + [order]
     if dialect == "mysql":
         names = ", ".join(f"`{c}`" for c in cols)
-        updates = ", ".join(f"`{c}` = VALUES(`{c}`)" for c in non_key)
+        # Assignments run from left to right, so the order column is compared before it changes.
+        later = f"`{order}` IS NULL OR VALUES(`{order}`) > `{order}`"
+        updates = ", ".join(f"`{c}` = IF({later}, VALUES(`{c}`), `{c}`)" for c in non_key)
         return f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
     on = " AND ".join(f"t.{_q(k)} = s.{_q(k)}" for k in key)
     sets = ", ".join(f"{_q(c)} = s.{_q(c)}" for c in non_key)
     names = ", ".join(_q(c) for c in cols)
     values = ", ".join(f"s.{_q(c)}" for c in cols)
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
+            f"WHEN MATCHED AND (t.{_q(order)} IS NULL OR s.{_q(order)} > t.{_q(order)}) THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})")
 
 
-def ledger_check_statement(ledger: str) -> str:
-    return f"SELECT COUNT(*) FROM {ledger} WHERE {_q('job')} = ? AND {_q('batch_id')} = ?"
+def ledger_check_statement(ledger: str, dialect: str = "standard") -> str:
+    return f"SELECT COUNT(*) FROM {ledger} WHERE {_q('job', dialect)} = ? AND {_q('batch_id', dialect)} = ?"
 
 
-def ledger_insert_statement(ledger: str) -> str:
-    return f"INSERT INTO {ledger} ({_q('job')}, {_q('batch_id')}) VALUES (?, ?)"
+def ledger_insert_statement(ledger: str, dialect: str = "standard") -> str:
+    return f"INSERT INTO {ledger} ({_q('job', dialect)}, {_q('batch_id', dialect)}) VALUES (?, ?)"
 
 
 def last_change_per_key(batch: DataFrame, key: str, order: str, cols: list[str]) -> DataFrame:
     """The change with the greatest ``order`` per key, reduced to ``cols`` (a partial aggregate)."""
-    return latest_versions(batch.select(*set(cols) | {key, order}), key, order).select(*cols)
+    return latest_versions(batch.select(*dict.fromkeys([*cols, key, order])), key, order).select(*cols)
 
 
 class Connector:
@@ -91,6 +97,11 @@ class UpsertSink:
     retries: int = 1
     ledger: str = "BATCH_LEDGER"
 
+    @property
+    def stored(self) -> list[str]:
+        """The columns of the target: ``cols``, and ``order`` to tell later changes from earlier ones."""
+        return list(dict.fromkeys([*self.cols, self.order]))
+
     @property
     def staging(self) -> str:
         return f"{self.table}_STAGE"
@@ -107,7 +118,7 @@ class UpsertSink:
         conn.setAutoCommit(False)
         try:
             if job is not None:
-                check = conn.prepareStatement(ledger_check_statement(self.ledger))
+                check = conn.prepareStatement(ledger_check_statement(self.ledger, self.dialect))
                 check.setString(1, job)
                 check.setLong(2, batch_id)
                 rs = check.executeQuery()
@@ -116,9 +127,9 @@ class UpsertSink:
                     conn.rollback()
                     return False
             conn.createStatement().executeUpdate(
-                merge_statement(self.table, self.staging, [self.key], self.cols, self.dialect))
+                merge_statement(self.table, self.staging, [self.key], self.stored, self.order, self.dialect))
             if job is not None:
-                ins = conn.prepareStatement(ledger_insert_statement(self.ledger))
+                ins = conn.prepareStatement(ledger_insert_statement(self.ledger, self.dialect))
                 ins.setString(1, job)
                 ins.setLong(2, batch_id)
                 ins.executeUpdate()
@@ -129,7 +140,7 @@ class UpsertSink:
             raise
 
     def __call__(self, batch: DataFrame, batch_id: int, job: str | None = None) -> bool:
-        latest = last_change_per_key(batch, self.key, self.order, self.cols)
+        latest = last_change_per_key(batch, self.key, self.order, self.stored)
         attempt = 0
         while True:
             try:
@@ -145,10 +156,14 @@ class UpsertSink:
                     raise
 
 
-def upsert_batches_exactly_once(sink: UpsertSink, job: str):
-    """A ``foreachBatch`` function applying each micro-batch at most once, recorded in the ledger."""
+def upsert_batches_exactly_once(sink: UpsertSink, job: str, batch_col: str = "batch_id"):
+    """A ``foreachBatch`` function applying each batch of the feed at most once, recorded in the ledger.
+
+    The ledger holds the feed's own ``batch_col``, since a batch sent again arrives in another micro-batch.
+    """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        sink(batch, batch_id, job=job)
+    def apply(rows: DataFrame, _: int) -> None:
+        for row in rows.select(batch_col).distinct().orderBy(batch_col).collect():
+            sink(rows.filter(rows[batch_col] == row[0]), row[0], job=job)
 
     return apply

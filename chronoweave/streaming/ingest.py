@@ -13,11 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoweave.plans.records import parse_event_lines, rejected_event_lines, typed_event_lines
-from chronoweave.sources.tables import stream_table
+from chronoweave.sources.tables import distinct_log_stream, stream_table
 from chronoweave.streaming.runs import run_available
 
-REPLAY_HORIZON = "1 hour"
-
 
 class IngestSink:
     def __init__(self, table_dir: str, quarantine_dir: str):
@@ -38,9 +36,7 @@ class IngestSink:
 def ingest_event_lines(spark: SparkSession, source_dir: str, table_dir: str, quarantine_dir: str,
                        checkpoint: str) -> None:
     """Ingest every line file available now, then stop; rerun to continue."""
-    lines = (stream_table(spark, source_dir, "event_lines")
-             .withWatermark("log_time", REPLAY_HORIZON)
-             .dropDuplicates(["shard", "offset", "log_time"]))
+    lines = distinct_log_stream(stream_table(spark, source_dir, "event_lines"))
     run_available(lines, checkpoint, foreach_batch=IngestSink(table_dir, quarantine_dir))
 
 

@@ -11,11 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from chronoweave.streaming.state import use_rocksdb_state
+
 
 def run_available(stream: DataFrame, checkpoint: str, foreach_batch: Callable | None = None,
                   fmt: str | None = None, path: str | None = None, output_mode: str = "append",
-                  partition_by: list[str] | None = None, timeout_s: int = 3600) -> None:
-    """Process all currently available input on ``checkpoint`` and return when done."""
+                  partition_by: list[str] | None = None, timeout_s: int | None = None) -> None:
+    """Process all currently available input on ``checkpoint`` and return when done, or fail after ``timeout_s``."""
+    use_rocksdb_state(stream.sparkSession)  # state may outgrow an executor's memory
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
@@ -25,7 +28,9 @@ def run_available(stream: DataFrame, checkpoint: str, foreach_batch: Callable |
             writer = writer.partitionBy(*partition_by)
     query = writer.trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout_s):
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"stream on {checkpoint} still running after {timeout_s} s")
     finally:
         if query.isActive:

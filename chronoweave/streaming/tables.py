@@ -13,12 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoweave.operators.enrich import enrich_latest
-from chronoweave.sources.tables import stream_table
+from chronoweave.sources.tables import distinct_log_stream, stream_table
 from chronoweave.streaming.runs import run_available
 
-# How long a re-delivered copy of a log record can trail the original in arrival time.
-REPLAY_HORIZON = "1 hour"
-
 
 class BatchTableSink:
     """``foreachBatch`` writer of each micro-batch (optionally transformed) to ``<out>/batch=<id>``."""
@@ -39,9 +36,7 @@ def read_batch_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def dedup_log_to_table(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Write each (shard, offset) of the event log once; rerun after a stop to continue."""
-    log = (stream_table(spark, source_dir, "user_events", max_files_per_trigger=max_files_per_trigger)
-           .withWatermark("log_time", REPLAY_HORIZON)
-           .dropDuplicates(["shard", "offset", "log_time"]))
+    log = distinct_log_stream(stream_table(spark, source_dir, "user_events", max_files_per_trigger=max_files_per_trigger))
     run_available(log, checkpoint, foreach_batch=BatchTableSink(out_dir))
 
 

@@ -8,12 +8,14 @@ from chronoweave.sinks.jdbc import UpsertSink, last_change_per_key, merge_statem
 
 
 def test_merge_statements():
-    std = merge_statement("T_ID", "T_ID_STAGE", ["id"], ["id", "service", "status"])
+    std = merge_statement("T_ID", "T_ID_STAGE", ["id"], ["id", "service", "status", "seq"], "seq")
     assert std == ('MERGE INTO T_ID t USING T_ID_STAGE s ON t."ID" = s."ID" '
-                   'WHEN MATCHED THEN UPDATE SET "SERVICE" = s."SERVICE", "STATUS" = s."STATUS" '
-                   'WHEN NOT MATCHED THEN INSERT ("ID", "SERVICE", "STATUS") VALUES (s."ID", s."SERVICE", s."STATUS")')
-    my = merge_statement("t_id", "t_stage", ["id"], ["id", "service", "status"], dialect="mysql")
-    assert my.endswith("ON DUPLICATE KEY UPDATE `service` = VALUES(`service`), `status` = VALUES(`status`)")
+                   'WHEN MATCHED AND (t."SEQ" IS NULL OR s."SEQ" > t."SEQ") THEN UPDATE SET '
+                   '"SERVICE" = s."SERVICE", "STATUS" = s."STATUS", "SEQ" = s."SEQ" '
+                   'WHEN NOT MATCHED THEN INSERT ("ID", "SERVICE", "STATUS", "SEQ") VALUES (s."ID", s."SERVICE", s."STATUS", s."SEQ")')
+    my = merge_statement("t_id", "t_stage", ["id"], ["id", "status", "seq"], "seq", dialect="mysql")
+    assert my.endswith("ON DUPLICATE KEY UPDATE `status` = IF(`seq` IS NULL OR VALUES(`seq`) > `seq`, VALUES(`status`), `status`), "
+                       "`seq` = IF(`seq` IS NULL OR VALUES(`seq`) > `seq`, VALUES(`seq`), `seq`)")
 
 
 def test_last_change_per_key(spark):
