@@ -8,16 +8,22 @@ version that had arrived before the fact (as-of, never revised).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoweave.context import work_dir
 from chronoweave.operators.enrich import enrich_as_of, enrich_latest, latest_versions
 from chronoweave.operators.routing import repeat_rows
 from chronoweave.operators.scan import Prefix, ordered_scan
 from chronoweave.operators.sessions import sessions
 from chronoweave.operators.time import millis_to_time, with_window
 from chronoweave.functions.random import uniform_int, uniform_int_sql
-from chronoweave.sources.tables import event_log, load_table, timed_events
+from chronoweave.plans.records import PARSED_LINES_SQL, parse_event_lines
+from chronoweave.sinks.files import LabelFanout, read_fanout
+from chronoweave.sources.tables import distinct_log_stream, event_log, load_table, stream_table, timed_events
+from chronoweave.streaming.runs import run_available
 
 SCORE_SEED = 42
 
@@ -215,3 +221,44 @@ SELECT city, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 360
        count(*) AS events, count(DISTINCT guid) AS users
 FROM w GROUP BY city, ws
 """
+
+
+LINE_ROUTES = ["rejected", "unmatched", "main"]
+
+
+def route_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Parsed lines with the profile that had arrived before each, and their route: rejected, unmatched or main."""
+    parsed = parse_event_lines(lines)
+    enriched = enrich_as_of(parsed.filter("valid"), versions, "guid", "log_time", ["shard", "offset"], "user_id", "log_time", "seq",
+                            ["gender", "city"], out_seq="profile_seq")
+    route = F.when(~F.col("valid"), "rejected").when(F.col("profile_seq").isNull(), "unmatched").otherwise("main")
+    return enriched.unionByName(parsed.filter("not valid"), allowMissingColumns=True).withColumn("route", route)
+
+
+def enriched_line_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw lines as they arrive, add the profile known at that moment, and write each route to a folder of its own.
+
+    The changelog is loaded again for every micro-batch.  Rejected lines keep their text and a reason.  Calling again with the
+    same ``out_dir`` goes on with new files; a batch that runs again replaces what it wrote.
+    """
+    out_dir = out_dir or work_dir(spark, "enriched-lines")
+    fanout = LabelFanout(out_dir, LINE_ROUTES, label_col="route")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fanout(route_lines(batch, load_table(batch.sparkSession, base_dir, "profile_updates")), batch_id)
+
+    run_available(distinct_log_stream(stream_table(spark, base_dir, "event_lines")), os.path.join(out_dir, "_checkpoint"), foreach_batch=write)
+    return read_fanout(spark, out_dir, LINE_ROUTES).select(
+        "shard", "offset", F.col("label").alias("route"), "guid", "event_name", "ts_ms", "page_id", "profile_seq", "gender", "city")
+
+
+ENRICHED_LINE_INGEST_SQL = PARSED_LINES_SQL + """,
+v AS (SELECT shard, "offset", log_time, CAST(parts[1] AS BIGINT) AS guid, parts[2] AS event_name, CAST(parts[3] AS BIGINT) AS ts_ms,
+             parts[4] AS page_id FROM q WHERE reason IS NULL),
+m AS (SELECT v.*, (SELECT max(p.seq) FROM profile_updates p WHERE p.user_id = v.guid AND p.log_time <= v.log_time) AS profile_seq FROM v)
+SELECT m.shard, m."offset", CASE WHEN profile_seq IS NULL THEN 'unmatched' ELSE 'main' END AS route, guid, event_name, ts_ms, page_id,
+       profile_seq, gender, city
+FROM m LEFT JOIN profile_updates p ON p.seq = m.profile_seq
+UNION ALL
+SELECT shard, "offset", 'rejected', NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM q WHERE reason IS NOT NULL
+"""

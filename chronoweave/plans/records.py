@@ -51,7 +51,7 @@ def event_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # The line grammar in SQL: Java-style split, then strict integer checks.
-_PARSED_SQL = """
+PARSED_LINES_SQL = """
 WITH l AS (SELECT DISTINCT * FROM event_lines),
 p AS (SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN CAST([] AS VARCHAR[])
                      ELSE string_split(rtrim(line, ','), ',') END AS parts FROM l),
@@ -62,7 +62,7 @@ q AS (SELECT *,
         END AS reason FROM p)
 """
 
-EVENT_LINE_INGEST_SQL = _PARSED_SQL + """
+EVENT_LINE_INGEST_SQL = PARSED_LINES_SQL + """
 SELECT shard, "offset", log_time AT TIME ZONE 'UTC' AS log_time, CAST(parts[1] AS BIGINT) AS guid, parts[2] AS event_name,
        CAST(parts[3] AS BIGINT) AS ts_ms, parts[4] AS page_id, make_timestamp(CAST(parts[3] AS BIGINT) * 1000) AS event_time
 FROM q WHERE reason IS NULL
@@ -75,7 +75,7 @@ def event_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected_event_lines(parse_event_lines(lines))
 
 
-EVENT_LINE_REJECTS_SQL = _PARSED_SQL + """
+EVENT_LINE_REJECTS_SQL = PARSED_LINES_SQL + """
 SELECT shard, "offset", log_time AT TIME ZONE 'UTC' AS log_time, line, reason FROM q WHERE reason IS NOT NULL
 """
 
