@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.common import per_text, table
+from chronoweave.llm.common import per_text, saved, table
 
 #: Spellings that count as the same word, as license matching guidelines list them.
 EQUIVALENT = {
@@ -41,6 +41,8 @@ NOTICES = [
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 ]
 
+#: Known digests sent to every task, at most; a longer list is joined by a shuffle.
+BROADCAST_DIGESTS = 200_000
 
 _COPYRIGHT = re.compile(r"^\W*(copyright|\(c\)|©).*$", re.MULTILINE)
 _WORD = re.compile(r"[^\W_]+")
@@ -92,8 +94,8 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     part that is one smaller part is reported as that only.  Null and empty texts match nothing; repeated rows are reported
     each.
     """
-    found = docs.select("doc_id", F.inline(part_digests(F.col("text"))))
-    return found.join(known.distinct(), "digest").select("doc_id", "license_id", "part", "position")
+    found, known = docs.select("doc_id", F.inline(part_digests(F.col("text")))), saved(known.distinct())
+    return found.join(F.broadcast(known) if known.count() <= BROADCAST_DIGESTS else known, "digest").select("doc_id", "license_id", "part", "position")
 
 
 def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
