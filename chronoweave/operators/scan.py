@@ -15,8 +15,8 @@ as a parallel scan:
    so every consumer sees the same slices.
 3. The last rows form a summary of at most ``num_partitions`` rows.  For each
    slice, the aggregate of the earlier slices' rows of its first key is
-   computed from that summary with a window over the small table, and
-   broadcast back.  Its size is bounded by the partition count, checked below.
+   computed from that summary with a window over the small table, and joined
+   back; it is broadcast while the number of slices allows.
 4. Catalyst expressions combine the carried value with the local prefix.
 
 The order must be total (unique per row); otherwise ties are broken by
@@ -39,10 +39,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from chronoweave.context import work_dir
+from chronoweave.context import delete_at_exit, work_dir
 
-# A slice summary has one row per range partition; keep it far below any broadcast limit.
-MAX_SCAN_PARTITIONS = 200_000
+# Input bytes per slice, as Spark estimates them; a session with more shuffle partitions gets as many slices.
+SLICE_BYTES = 256 << 20
+# The slice summary has one row per slice and is broadcast up to this many; beyond, Spark chooses the join.
+BROADCAST_SLICES = 200_000
 
 _PART = "_scan_part"
 _LAST = "_scan_last"
@@ -275,14 +277,20 @@ def _combine(p: Prefix, local: Column, carried: Column, carried_val: Column, loc
     return F.when(use_carry, carried).otherwise(local)
 
 
+def slice_count(df: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
+    """How many slices to scan ``df`` in: one per ``slice_bytes`` of the files it reads, and at least the shuffle partitions."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    known = sum(size for size in sizes if size < 1 << 60)  # rows given by the program have no size
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-known // slice_bytes))
+
+
 def ordered_scan(df: DataFrame, order: list[str], prefixes: list[Prefix], keys: list[str] | None = None,
                  num_partitions: int | None = None) -> DataFrame:
     """Add running aggregates over ``order`` (within ``keys``) to every row of ``df``."""
     keys = list(keys or [])
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if n > MAX_SCAN_PARTITIONS:
-        raise ValueError(f"at most {MAX_SCAN_PARTITIONS} scan partitions keep the carried summary broadcastable")
+    n = num_partitions or slice_count(df)
     base_cols = df.columns
     sort_cols = keys + list(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
@@ -297,6 +305,7 @@ def ordered_scan(df: DataFrame, order: list[str], prefixes: list[Prefix], keys:
     # folder and read back; this also cuts the lineage.
     path = work_dir(spark, "scan")
     local.write.parquet(path)
+    delete_at_exit(spark, path)
     local = spark.read.schema(out_struct).parquet(path)
 
     # Slice summary: the last row of every non-empty slice.
@@ -331,7 +340,7 @@ def ordered_scan(df: DataFrame, order: list[str], prefixes: list[Prefix], keys:
              .filter(F.col("_kind") == 0)
              .drop("_kind"))
 
-    joined = local.join(F.broadcast(carry), on=_PART, how="left")
+    joined = local.join(F.broadcast(carry) if n <= BROADCAST_SLICES else carry, on=_PART, how="left")
     applies = F.lit(True)
     for k in keys:
         applies = applies & F.col(k).eqNullSafe(F.col(f"_k_{k}"))

@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from chronoweave.context import work_dir
 from chronoweave.operators.udfs import aggregate_with, apply_per_window, flat_map, map_values, map_with_lifecycle
 from chronoweave.sources.custom import read_partitioned
-from chronoweave.sources.tables import SCHEMAS, distinct_log_records, load_table, stream_table, table_path, timed_events
+from chronoweave.sources.tables import SCHEMAS, distinct_log_records, distinct_log_stream, load_table, stream_table, table_path, timed_events
 from chronoweave.streaming.runs import run_available
-from chronoweave.streaming.state import GapSessions, keyed_state_stream
+from chronoweave.streaming.state import GapSessions, current_sessions, keyed_state_stream, session_schema
 
 # Free-text spellings of gender seen in profile changelogs, and what they mean.
 GENDER_SPELLINGS = {"male": "male", "m": "male", "man": "male",
@@ -170,22 +170,17 @@ FROM e GROUP BY guid, ws
 
 
 def udf_keyed_stateful(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Arrival-time sessions per user from a keyed processor with state and event-time timers.
+    """Arrival-time sessions per user from a keyed processor with its own state.
 
-    The event log is read as a stream; each user's open session lives in the
-    state store and is emitted when a row comes after the gap or when the
-    watermark passes its end (a timer), even if the user sends nothing more.
-    A restart on the same checkpoint resumes with the stored sessions.
+    The event log is read as a stream.  Sessions are complete after every micro-batch, those still open included, and
+    late records correct them.  Calling again with the same ``out_dir`` resumes with the stored sessions.
     """
     out_dir = out_dir or work_dir(spark, "keyed-sessions")
-    events = (stream_table(spark, base_dir, "user_events")
-              .withWatermark("log_time", "0 seconds").dropDuplicates(["shard", "offset", "log_time"]))
-    schema = T.StructType([T.StructField("guid", T.LongType()), T.StructField("session_start", T.TimestampType()),
-                           T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
-    sessions = keyed_state_stream(events.select("guid", "log_time"), ["guid"], GapSessions("guid", "log_time", 30_000),
-                                  schema, time_mode="EventTime")
+    events = distinct_log_stream(stream_table(spark, base_dir, "user_events")).select("guid", "log_time")
+    schema = session_schema("guid", T.LongType())
+    sessions = keyed_state_stream(events, ["guid"], GapSessions("guid", "log_time", 30_000), schema)
     run_available(sessions, os.path.join(out_dir, "_checkpoint"), fmt="parquet", path=os.path.join(out_dir, "sessions"))
-    return spark.read.schema(schema).parquet(os.path.join(out_dir, "sessions"))
+    return current_sessions(spark.read.schema(schema).parquet(os.path.join(out_dir, "sessions")), "guid")
 
 
 def source_custom_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ micro-batches is the source's.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -121,63 +123,88 @@ class ExpiringList(StatefulProcessor):
 
 
 class GapSessions(StatefulProcessor):
-    """Per key, gap-based sessions on an event-time column, closed by event-time timers.
+    """Per key, gap-based sessions that are right after every micro-batch, whatever order rows arrive in.
 
-    A session is open while rows keep coming at most ``gap_ms`` apart.  Its
-    timer is set just after its last time plus the gap; when the watermark reaches it,
-    the session is emitted and its state removed, even if the key never sends
-    another row.  A row more than the gap after the open session closes it at once.
+    Each batch emits the sessions it changed: start, end, events and a version.  A start that no longer
+    opens a session, because an earlier row joined it to another, is emitted with 0 events.  An idle session thus
+    needs no further input to get its end; :func:`current_sessions` keeps the last version of each.
+
+    In a stream that keeps running, with ``time_mode="ProcessingTime"``, a timer looks at each key every ``keep_ms`` and
+    removes its state when its last time is as long ago; rows after that start sessions of their own.  A run
+    over available input must use the mode ``None``, since timers would keep it from ending.
     """
 
-    def __init__(self, key: str, time_col: str, gap_ms: int):
+    def __init__(self, key: str, time_col: str, gap_ms: int, keep_ms: int = 7 * 86_400_000):
         self.key = key
         self.time_col = time_col
         self.gap_ms = gap_ms
+        self.keep_ms = keep_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.session = handle.getValueState("session", T.StructType([
-            T.StructField("start_ms", T.LongType()), T.StructField("last_ms", T.LongType()),
-            T.StructField("events", T.LongType())]))
-
-    def _frame(self, key, sessions: list[tuple[int, int, int]]) -> pd.DataFrame:
-        return pd.DataFrame({self.key: [key[0]] * len(sessions),
-                             "session_start": pd.to_datetime([s[0] for s in sessions], unit="ms", utc=True),
-                             "session_end": pd.to_datetime([s[1] + self.gap_ms for s in sessions], unit="ms", utc=True),
-                             "events": [s[2] for s in sessions]})
+        # One value per key, as every call to the state store costs a round trip.
+        self.sessions = handle.getValueState("sessions", "start_ms array<long>, last_ms array<long>, events array<long>, version long")
+
+    def _stored(self) -> tuple[dict[int, tuple[int, int]], int]:
+        if not self.sessions.exists():
+            return {}, 0
+        *columns, version = self.sessions.get()
+        return {t: (last, events) for t, last, events in zip(*columns)}, version
+
+    def _merge(self, parts: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
+        """Sessions by start from parts (first time, last time, events); parts a gap or less apart become one."""
+        merged: list[list[int]] = []
+        for first, last, events in sorted(parts):
+            if merged and first - merged[-1][1] <= self.gap_ms:
+                merged[-1][1] = max(merged[-1][1], last)
+                merged[-1][2] += events
+            else:
+                merged.append([first, last, events])
+        return {first: (last, events) for first, last, events in merged}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, [self.time_col])
-        if pdf.empty:
-            return
-        state = self.session.get() if self.session.exists() else None
-        if state is not None:
-            self.handle.deleteTimer(state[1] + self.gap_ms + 1)
-        closed = []
-        for t_ms in _millis(pdf[self.time_col]):
-            if state is None:
-                state = (t_ms, t_ms, 1)
-            elif t_ms - state[1] > self.gap_ms:
-                closed.append(state)
-                state = (t_ms, t_ms, 1)
-            else:
-                state = (state[0], max(state[1], t_ms), state[2] + 1)
-        self.session.update(state)
-        # rows exactly one gap apart share a session, so close only once the watermark is past that
-        self.handle.registerTimer(state[1] + self.gap_ms + 1)
-        if closed:
-            yield self._frame(key, closed)
+        fresh: dict[int, tuple[int, int]] = {}
+        for chunk in rows:  # a busy key's rows are never held all at once
+            fresh = self._merge([(t, *v) for t, v in fresh.items()] + [(t, t, 1) for t in _millis(chunk[self.time_col])])
+        before, version = self._stored()
+        version = max(version + 1, time.time_ns() // 1_000_000)
+        after = self._merge([(t, *v) for now in (before, fresh) for t, v in now.items()])
+        changed = {t: v for t, v in after.items() if before.get(t) != v}
+        changed |= {t: (t, 0) for t in before.keys() - after.keys()}
+        self.sessions.update((list(after), [last for last, _ in after.values()], [events for _, events in after.values()], version))
+        now = timerValues.getCurrentProcessingTimeInMs()
+        if not before and now > 0:  # there is no such time without timers
+            self.handle.registerTimer(now + self.keep_ms)
+        yield pd.DataFrame({self.key: [key[0]] * len(changed),
+                            "session_start": pd.to_datetime(list(changed), unit="ms", utc=True),
+                            "session_end": pd.to_datetime([last + self.gap_ms for last, _ in changed.values()], unit="ms", utc=True),
+                            "events": [events for _, events in changed.values()], "version": [version] * len(changed)})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.session.exists():
-            state = self.session.get()
-            self.session.clear()
-            yield self._frame(key, [tuple(state)])
+        now = timerValues.getCurrentProcessingTimeInMs()
+        if max(last for last, _ in self._stored()[0].values()) > now - self.keep_ms:
+            self.handle.registerTimer(now + self.keep_ms)
+        else:
+            self.sessions.clear()
+        return iter(())
 
     def close(self) -> None:
         pass
 
 
+def session_schema(key: str, key_type: T.DataType) -> T.StructType:
+    """The columns that :class:`GapSessions` emits."""
+    return T.StructType([T.StructField(key, key_type), T.StructField("session_start", T.TimestampType()),
+                         T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
+                         T.StructField("version", T.LongType())])
+
+
+def current_sessions(emitted: DataFrame, key: str) -> DataFrame:
+    """One row per session from all that :class:`GapSessions` has emitted."""
+    last = emitted.groupBy(key, "session_start").agg(F.max_by(F.struct("session_end", "events"), "version").alias("last"))
+    return last.select(key, "session_start", "last.*").filter("events > 0")
+
+
 class CountWindows(StatefulProcessor):
     """Per key, every ``size`` rows (in ``order``) form a count window, emitted when it fills.
 

@@ -5,7 +5,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from chronoweave.operators.scan import Prefix, ordered_scan
+from chronoweave.operators.scan import Prefix, ordered_scan, slice_count
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", None]),
@@ -41,3 +41,9 @@ def test_scan_matches_model(spark, rows, parts):
     got = {r.seq: (r.cnt, r.total, r.prev_max, r.best, r.best_seq)
            for r in ordered_scan(df.repartition(3), ["seq"], prefixes, keys=["k"], num_partitions=parts).collect()}
     assert got == model(rows)
+
+
+def test_larger_inputs_get_more_slices(spark, sf0001, sf001):
+    small, large = (slice_count(spark.read.parquet(f"{d}/user_events.parquet"), slice_bytes=10_000) for d in (sf0001, sf001))
+    assert large > 5 * small > 8
+    assert slice_count(spark.createDataFrame([(1,)], "a int")) == 8  # the session's shuffle partitions

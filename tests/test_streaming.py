@@ -109,23 +109,27 @@ def test_expiring_list_stream_matches_batch(spark, sf0001):
     _same(status.status_flap_ttl(spark, sf0001), spark.read.parquet(os.path.join(out_dir, "o")))
 
 
-def test_gap_sessions_close_idle_sessions_by_timer(spark, sf0001):
-    from pyspark.sql import types as T
-
-    feed = tempfile.mkdtemp(prefix="gap-")
-    _split(f"{sf0001}/user_events.parquet", feed, "user_events", 4, "log_time")
-    events = (stream_table(spark, feed, "user_events", max_files_per_trigger=1)
-              .withWatermark("log_time", "0 seconds").dropDuplicates(["shard", "offset", "log_time"]))
-    schema = T.StructType([T.StructField("guid", T.LongType()), T.StructField("session_start", T.TimestampType()),
-                           T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
-    stream = state.keyed_state_stream(events.select("guid", "log_time"), ["guid"],
-                                      state.GapSessions("guid", "log_time", 30_000), schema, time_mode="EventTime")
-    run_available(stream, os.path.join(feed, "_c"), fmt="parquet", path=os.path.join(feed, "_o"))
-    got = {tuple(r) for r in spark.read.parquet(os.path.join(feed, "_o")).select(*schema.names).collect()}
-    batch = {tuple(r) for r in windows.arrival_sessions(spark, sf0001).select(*schema.names).collect()}
-    # every emitted session is a whole session, and timers closed sessions of idle users
-    assert got and got <= batch
-    assert len(got) >= len(batch) * 0.9
+@pytest.mark.parametrize("shards", [("shard >= 4", "shard < 4"), ("offset % 2 = 0", "offset % 2 = 1", "shard = 1")])
+def test_keyed_sessions_are_whole_however_the_log_arrives(spark, sf0001, tmp_path, shards):
+    from chronoweave.plans import udfs
+
+    log = spark.read.parquet(f"{sf0001}/user_events.parquet")
+    for part in shards:
+        log.filter(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "in/user_events.parquet"))
+        got = udfs.udf_keyed_stateful(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    _same(windows.arrival_sessions(spark, sf0001), got)
+
+
+def test_timer_removes_only_the_state_of_idle_keys():
+    from types import SimpleNamespace
+
+    timers, cleared = [], []
+    sessions = state.GapSessions("k", "t", 10, keep_ms=100)
+    sessions.handle = SimpleNamespace(registerTimer=timers.append)
+    sessions.sessions = SimpleNamespace(exists=lambda: True, get=lambda: ([0, 500], [20, 530], [2, 3], 1), clear=lambda: cleared.append(1))
+    for now in (600, 700):
+        assert not list(sessions.handleExpiredTimer(("a",), SimpleNamespace(getCurrentProcessingTimeInMs=lambda: now), None))
+    assert timers == [700] and cleared == [1]
 
 
 def test_count_windows_stream_matches_batch(spark, sf0001):

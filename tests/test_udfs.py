@@ -45,8 +45,5 @@ def test_udtf_tokens_agree_with_column_split(spark, table_dir):
     assert all((tag == "blank") == (tok.strip() == "") for tok, tag in got.values())
 
 
-def test_keyed_stateful_sessions_are_whole_sessions(spark, sf0001):
-    got = {tuple(r) for r in U.udf_keyed_stateful(spark, sf0001).collect()}
-    batch = {tuple(r) for r in windows.arrival_sessions(spark, sf0001)
-             .select("guid", "session_start", "session_end", "events").collect()}
-    assert got and got <= batch
+def test_keyed_stateful_sessions_are_all_sessions(spark, table_dir):
+    assert_same_rows(U.udf_keyed_stateful(spark, table_dir), duck(table_dir), windows.ARRIVAL_SESSIONS_SQL)
