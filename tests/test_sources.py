@@ -32,19 +32,19 @@ def test_sensor_rounds_are_repeatable_and_in_range(spark):
     assert a[10].ts_s == a[0].ts_s + 1
 
 
-def test_custom_source_reads_as_stream(spark, sf0001):
-    import os
-    import tempfile
-
+def test_custom_stream_reads_each_file_once_whatever_its_name(spark, sf0001, tmp_path):
     from chronoweave.sources.custom import read_partitioned
     from chronoweave.sources.tables import SCHEMAS, load_table
     from chronoweave.streaming.runs import run_available
 
-    out = tempfile.mkdtemp(prefix="custom-")
-    stream = read_partitioned(spark, f"{sf0001}/user_events.parquet", SCHEMAS["user_events"], stream=True)
-    run_available(stream, os.path.join(out, "c"), fmt="parquet", path=os.path.join(out, "o"))
-    got = sorted(map(tuple, spark.read.parquet(os.path.join(out, "o")).collect()))
-    assert got == sorted(map(tuple, load_table(spark, sf0001, "user_events").collect()))
+    log, feed = load_table(spark, sf0001, "user_events"), str(tmp_path / "in")
+    for name, rows in (("m", "shard >= 4"), ("a", "shard < 4")):  # the later folder sorts first
+        log.filter(rows).write.parquet(f"{feed}/{name}")
+        stream = read_partitioned(spark, feed, SCHEMAS["user_events"], log=str(tmp_path / "log"))
+        run_available(stream, str(tmp_path / "c"), fmt="parquet", path=str(tmp_path / "o"))
+    expected = sorted(map(repr, log.collect()))
+    assert sorted(map(repr, spark.read.parquet(str(tmp_path / "o")).collect())) == expected
+    assert sorted(map(repr, read_partitioned(spark, feed, SCHEMAS["user_events"]).collect())) == expected
 
 
 def test_custom_reader_hooks_run_per_partition(spark, sf0001):
