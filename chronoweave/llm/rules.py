@@ -2,7 +2,7 @@
 
 Each rule calls a document good (1) or bad (-1) or abstains (0).  Expectation-maximisation over the
 patterns of votes estimates how good documents are likely to be, and how often each rule is right about either kind,
-without labels; a document is kept by its posterior probability instead of by passing every rule.
+without labels, starting from and held near what rules are like in general; a document is kept by its posterior probability instead of by passing every rule.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ SPACE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
+#: By vote, its probability from any rule before documents are seen, given a good and a bad one: a rule hardly ever
+#: objects to good text, and catches one kind of bad text in four.
+PRIOR = {-1: (0.01, 0.25), 0: (0.495, 0.375), 1: (0.495, 0.375)}
+
 #: What is measured of every text, all counts: words are runs without ASCII white space.
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_doubled_words"]
 
@@ -77,21 +81,25 @@ def votes() -> dict[str, Column]:
         {name: F.when(bad, -1).otherwise(0) for name, bad in against.items()}
 
 
-def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def estimate(patterns: np.ndarray, counts: np.ndarray, anchor: float = 4.0, most_rounds: int = 1000) -> np.ndarray:
     """Posterior probability that a document is good, for each pattern of votes, by expectation-maximisation.
 
-    ``patterns`` is (patterns, rules) of -1, 0, 1.  Each vote has a probability given either kind of document.  At the start any
-    bad vote makes a document probably bad, which ties "good" to the rules' own meaning of it.
+    ``patterns`` is (patterns, rules) of -1, 0, 1.  Each vote has a probability given either kind of document.  Kinds of bad text
+    hardly overlap, so votes alone would explain a rare kind as good text; ``PRIOR`` therefore counts as much as ``anchor``
+    times all documents, and the verdict depends on the shares of the patterns, not on the size of the table.
     """
+    counts = counts / max(counts.sum(), 1)
     good = np.where((patterns == -1).any(1), 0.02, 0.98)
-    for _ in range(rounds):
-        share = [(counts * good).sum(), (counts * (1 - good)).sum()]
-        log = np.log(np.array(share) + 1)[:, None] + np.zeros(len(counts))
+    for _ in range(most_rounds):
+        log = np.zeros((2, len(counts)))
         for k, weight in enumerate((counts * good, counts * (1 - good))):
-            for vote in (-1, 0, 1):
+            log[k] += np.log(weight.sum() + anchor / 2)
+            for vote, prior in PRIOR.items():
                 is_vote = patterns == vote
-                log[k] += is_vote @ np.log(((is_vote * weight[:, None]).sum(0) + 1) / (share[k] + 3))
-        good = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)))
+                log[k] += is_vote @ np.log((weight @ is_vote + anchor * prior[k]) / (weight.sum() + anchor))
+        before, good = good, 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)))
+        if np.abs(good - before).max(initial=0) < 1e-9:
+            break
     return good
 
 

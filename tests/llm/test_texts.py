@@ -105,6 +105,18 @@ def test_measures_against_plain_counting():
     assert set(rules.measure_text(None)) == {0}
 
 
+@pytest.mark.parametrize("size", [200, 10**9])
+@pytest.mark.parametrize("common", range(5))
+def test_every_kind_of_junk_is_rejected_however_rare(size, common):
+    kinds = np.ones((5, 5), int) * [1, 0, 0, 0, 0] - np.diag([2, 1, 1, 1, 1])
+    patterns = np.concatenate([[[1, 0, 0, 0, 0], [0, 0, 0, 0, 0]], kinds])
+    for share in (0.005, 0.1, 0.6):
+        counts = np.array([size * (0.95 - share), size * 0.03] + [1.0] * 5)
+        counts[2 + common] = size * share
+        good = rules.estimate(patterns, counts)
+        assert (good[:2] > 0.5).all() and (good[2:] < 0.5).all(), (share, good)
+
+
 def test_odd_rows_have_defined_results(spark, docs):
     model = language.fit(["the cat and the dog", "der Hund und die Katze"] * 5, ["en", "de"] * 5)
     found = [r[0] for r in docs.select(language.main_language(F.col("text"), model)).collect()]
