@@ -16,6 +16,10 @@ from chronoweave.llm.common import fold, per_text, table
 
 #: Documents of each language used for fitting, at most.
 PER_LANGUAGE = 800
+#: Longer texts are not fitted on, which with PER_LANGUAGE bounds what reaches the driver.
+MOST_FIT_BYTES = 50_000
+#: The least fit of a text in a learned language.  Measured on held-out texts all have 0.98 or more, and most in other languages under 0.95.
+LEAST_FIT = 0.97
 #: Log-probability a switch of language costs: about that of two plain words.
 SWITCH = 12.0
 #: Cells (words times documents) that one Viterbi pass holds.
@@ -44,17 +48,17 @@ BUCKETS = 1 << 17
 
 def letter_scripts() -> np.ndarray:
     """By code point: 0 if it is no letter, else 1 + the number of its script; letters outside the table share the last."""
-    kinds = np.fromiter((chr(c).isalpha() for c in range(0x20000)), "u1") * np.uint8(len(SCRIPTS) + 1)
+    kinds = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), "u1") * np.uint8(len(SCRIPTS) + 1)
     for k, ranges in enumerate(SCRIPTS.values(), 1):
         for first, last in ranges:
             kinds[first:last + 1] = np.where(kinds[first:last + 1], k, 0)
-    return np.append(kinds, np.uint8(len(SCRIPTS) + 1))  # for all higher code points
+    return kinds
 
 
 def _letters(text: str, scripts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code points of lower-cased text, their scripts, and the hashed trigram around each but the first and last."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    kinds = scripts[np.minimum(points, len(scripts) - 1)]
+    kinds = scripts[points]
     plain = np.where(kinds > 0, points, 32).astype("u8")
     mixed = (plain[:-2] * np.uint64(0x9E3779B97F4A7C15)) ^ (plain[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (plain[2:] * np.uint64(0x165667B19E3779F9))
     return points, kinds, (mixed >> np.uint64(40)) % np.uint64(BUCKETS)
@@ -71,7 +75,7 @@ def fit(texts: list[str], langs: list[str]) -> dict:
         written[:, k] += np.bincount(kinds, minlength=len(written))
     seen = max(1, int((grams.sum(1) > 0).sum()))
     written[0] = 0
-    return {"names": names, "grams": np.log((grams + 0.5) / (grams.sum(0) + 0.5 * seen)).astype("f4"),
+    return {"names": names, "seen": grams > 0, "grams": np.log((grams + 0.5) / (grams.sum(0) + 0.5 * seen)).astype("f4"),
             # A language counts as written in a script that has a hundredth of its letters.
             "written": (written > 0) & (written >= 0.01 * written.sum(0))}
 
@@ -85,10 +89,14 @@ class WordScores:
 
     def forget(self) -> None:
         self.ids: dict[str, int] = {}
-        self.scores, self.letters = np.zeros((0, len(self.model["names"])), "f4"), np.zeros(0, "i4")
+        n = len(self.model["names"])
+        self.scores, self.seen, self.letters = np.zeros((0, n), "f4"), np.zeros((0, n), "i4"), np.zeros(0, "i4")
 
-    def _score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probabilities relative to the best candidate; zeros for words without letters or candidates."""
+    def _score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-probabilities relative to the best candidate, trigrams seen in each language, -1 if it is no candidate, and letters.
+
+        Log-probabilities are zeros for words without letters or candidates.
+        """
         points, kinds, codes = _letters(f" {' '.join(words)} ", self.scripts)
         starts, inner = np.flatnonzero(points == 32)[:-1], kinds[1:-1] > 0
         scores = np.add.reduceat(self.model["grams"][codes] * inner[:, None], starts, axis=0)
@@ -96,7 +104,9 @@ class WordScores:
         allowed = self.model["written"][np.append(kinds[1:-1], 0)[first]]
         scores = np.where(allowed, scores, -1e9)
         best = scores.max(1, keepdims=True)
-        return np.where(best > -1e8, np.maximum(scores - best, -4 * SWITCH), 0).astype("f4"), np.add.reduceat(inner, starts, dtype="i4")
+        seen = np.add.reduceat(self.model["seen"][codes] & inner[:, None], starts, axis=0, dtype="i4")
+        return (np.where(best > -1e8, np.maximum(scores - best, -4 * SWITCH), 0).astype("f4"), np.where(allowed, seen, -1),
+                np.add.reduceat(inner, starts, dtype="i4"))
 
     def number(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The numbers of the words of each text, after scoring new ones."""
@@ -105,8 +115,8 @@ class WordScores:
         new = list(set().union(*texts).difference(self.ids))
         self.ids.update(zip(new, range(len(self.ids), len(self.ids) + len(new))))
         found = [self._score(new[k:k + 20_000]) for k in range(0, len(new), 20_000)]
-        self.scores = np.concatenate([self.scores, *(s for s, _ in found)])
-        self.letters = np.concatenate([self.letters, *(n for _, n in found)])
+        self.scores, self.seen, self.letters = (
+            np.concatenate([old, *more]) for old, *more in zip((self.scores, self.seen, self.letters), *found))
         return [np.fromiter(map(self.ids.__getitem__, words), "i4", len(words)) for words in texts]
 
 
@@ -128,10 +138,10 @@ def viterbi(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
 
 
 def _labeller(model: dict):
-    """From a list of texts to pairs, for each: a language index per word, and the letters of the words."""
+    """From a list of texts, for each: a language index per word, the letters of the words, and the trigrams seen in that language."""
     known = WordScores(model)
 
-    def label(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def label(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         codes = known.number([(text or "").split() for text in texts])
         table = np.append(known.scores, np.zeros((1, len(model["names"])), "f4"), axis=0)  # the last row fills short texts up
         paths: list = [np.empty(0, "i2")] * len(texts)
@@ -145,15 +155,17 @@ def _labeller(model: dict):
             path = viterbi(table[padded])
             for k, i in enumerate(group):
                 paths[i] = path[:len(codes[i]), k]
-        return [(path, known.letters[c[:len(path)]]) for path, c in zip(paths, codes)]
+        return [(path, known.letters[c], known.seen[c[:len(path)], path]) for path, c in zip(paths, codes)]
 
     return label
 
 
 def main_language(text: Column, model: dict) -> Column:
-    """Column: struct of lang, the language of most letters, and score, its share of all letters.
+    """Column: struct of lang, the language of most letters, score, its share of all letters, and fit.
 
-    A null text and one without letters give ``und`` with score 0.
+    Letters of words in scripts that no learned language is written in belong to none.  ``fit`` is the share of the language's
+    trigrams that it had when it was learned: low for a text in a language that was not learned.  A null text and one
+    without letters give ``und``, with 0 for both.
     """
     names = model["names"]
 
@@ -161,17 +173,20 @@ def main_language(text: Column, model: dict) -> Column:
         label = _labeller(model)
 
         def of(texts: list[str | None]) -> pa.Array:
-            langs, scores = [], []
-            for path, letters in label(texts):
-                sizes = np.bincount(path, letters, max(1, len(names)))
-                found = sizes.sum() > 0
-                langs.append(names[sizes.argmax()] if found else NO_LANGUAGE)
-                scores.append(float(sizes.max() / sizes.sum()) if found else 0.0)
-            return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+            langs, scores, fits = [], [], []
+            for path, letters, seen in label(texts):
+                total, letters = int(letters.sum()), letters[:len(path)]
+                placed = np.bincount(path, letters * (seen >= 0), max(1, len(names)))
+                lang, most = int(placed.argmax()), float(placed.max())
+                langs.append(names[lang] if total and names else NO_LANGUAGE)
+                scores.append(most / total if total else 0.0)
+                fits.append(float(seen[(path == lang) & (seen >= 0)].sum() / most) if most else 0.0)
+            return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())],
+                                              ["lang", "score", "fit"])
 
         return of
 
-    return per_text(make, "lang string, score double")(text)
+    return per_text(make, "lang string, score double, fit double")(text)
 
 
 def language_spans(docs: DataFrame, model: dict) -> DataFrame:
@@ -186,15 +201,15 @@ def language_spans(docs: DataFrame, model: dict) -> DataFrame:
             return [{"first_word": a, "n_words": n, "lang": model["names"][path[a]]}
                     for a, n in zip(starts.tolist(), np.diff(starts, append=len(path)).tolist())]
 
-        return lambda texts: pa.array([spans(path) for path, _ in label(texts)], pa.list_(kind))
+        return lambda texts: pa.array([spans(path) for path, *_ in label(texts)], pa.list_(kind))
 
     found = per_text(make, "array<struct<first_word: int, n_words: int, lang: string>>")
     return docs.select("doc_id", F.inline(found("text")))
 
 
 def train(docs: DataFrame, fits: Column | None = None, per_language: int = PER_LANGUAGE) -> dict:
-    """Fit on at most ``per_language`` documents of each language given in column lang, chosen by hash of the id."""
-    known = docs.filter("lang is not null and text is not null").filter(F.lit(True) if fits is None else fits)
+    """Fit on at most ``per_language`` documents of each language given in column lang, chosen by hash of the id, none of over MOST_FIT_BYTES."""
+    known = docs.filter(F.col("lang").isNotNull() & (F.octet_length("text") <= MOST_FIT_BYTES)).filter(F.lit(True) if fits is None else fits)
     sizes = known.groupBy("lang").count()
     # A hash of the id below a bound lets about the wanted number of each language through, without sorting texts.
     share = F.broadcast(sizes.select(F.col("lang").alias("_lang"), (F.lit(float(per_language)) / F.col("count")).alias("_share")))

@@ -132,6 +132,20 @@ def link_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS, tile: int =
     return dealt_out.mapInArrow(_link_tiles(most_bits), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, most_bits: int) -> DataFrame:
+    """(doc_id, text_hash, print, first): every row with the first of its component, by doc_id (null last), then hash of the text."""
+    known = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle).alias("print")))
+    # Copies collapse before any comparison: a group of equal texts is one fingerprint.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    firsts = saved(known.groupBy("print").agg(F.min(row).alias("first")))
+    members = connected_components(link_fingerprints(firsts.select("print"), most_bits))
+    linked = firsts.join(members.withColumnRenamed("node", "print"), "print", "left") \
+        .select("print", "first", F.coalesce("component", "print").alias("component"))
+    lowest = saved(linked.groupBy("component").agg(F.min("first").alias("first")))
+    found = saved(linked.drop("first").join(lowest, "component").select("print", "first"))
+    return known.join(found, "print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: doc_id, print (its SimHash) and component_id, the smallest doc_id reachable over links.
 
@@ -139,27 +153,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BIT
     rows share a component; a null doc_id takes part but never names a component that has another id;
     an empty table gives no rows; other columns of ``docs`` play no part.
     """
-    known = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
-    # Copies collapse before any comparison: a group of equal texts is one fingerprint.
-    firsts = saved(known.groupBy("print").agg(F.min("doc_id").alias("first")))
-    members = connected_components(link_fingerprints(firsts.select("print"), most_bits))
-    linked = firsts.join(members.withColumnRenamed("node", "print"), "print", "left") \
-        .select("print", "first", F.coalesce("component", "print").alias("component"))
-    lowest = saved(linked.groupBy("component").agg(F.min("first").alias("component_id")))
-    found = saved(linked.join(lowest, "component").select("print", "component_id"))
-    return known.join(found, "print").select("doc_id", "print", "component_id")
+    return _grouped(docs, shingle, most_bits).select("doc_id", "print", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of their near-duplicate group, all columns as they are.
+    """One row of each near-duplicate group of ``docs``, all columns as they are.
 
-    Of rows with the same doc_id one stays; groups without any doc_id keep none, as nothing tells their rows apart.
+    It is the row with the smallest doc_id, null ids last, and of several texts with that id the one with the smallest hash.  So a
+    text without near-duplicates stays, with or without an id of its own; of repeated rows one stays.
     """
-    found = near_duplicates(docs, shingle, most_bits)
-    extra = saved(found.filter("doc_id is null or doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct())
-    kept = docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti").filter(docs["doc_id"].isNotNull())
-    repeated = found.groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    found = _grouped(docs, shingle, most_bits)
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    extra = saved(found.filter(~is_first).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    text_hash = F.xxhash64(docs["text"])
+    kept = docs.join(extra, docs["doc_id"].eqNullSafe(extra["_id"]) & (text_hash == extra["_hash"]), "left_anti")
+    repeated = found.filter(is_first).groupBy("doc_id", "text_hash").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:

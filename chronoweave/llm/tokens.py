@@ -48,12 +48,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
 
 
 class WordwiseEncoder:
-    """Encodes lists of texts to one flat array of ids with offsets; strings of special tokens are ordinary text."""
+    """Encodes lists of texts to one flat array of ids with offsets, strings of special tokens as the tokenizer does by default."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # Ġ stands for a space

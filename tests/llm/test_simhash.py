@@ -60,5 +60,9 @@ def test_odd_texts(spark):
     assert found[4] == found[5] == (xxhash.xxh64_intdigest("a b", 42) - (1 << 64) * (xxhash.xxh64_intdigest("a b", 42) >> 63), 4)
     assert found[6][1] == found[7][1] == 6
     kept = drop_near_duplicates(docs)
-    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 6, 8] and kept.columns == docs.columns
+    assert sorted(r["doc_id"] or 99 for r in kept.collect()) == [1, 4, 6, 8, 99] and kept.columns == docs.columns
+    # Different texts stay whatever their ids; of copies the one with the smallest id does.
+    rows = [(1, "red green blue"), (1, "one two three"), (None, "four five six"), (None, "seven eight nine"), (None, "one two three"), (5, "four five six")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([rows[0], rows[1], rows[3], rows[5]], key=repr)
     assert near_duplicates(docs.limit(0)).count() == 0

@@ -16,7 +16,7 @@ from chronoweave.llm.tokens import WordwiseEncoder, load_spec
 
 LONG = "some words of a long text that goes on " * 4000
 ROWS = [(1, None, "a"), (2, "", "a"), (3, " \n\t ", None), (4, "One short text.", "b"), (4, "One short text.", "b"),
-        (5, LONG, "b"), (6, "two  spaces \n and\n \nlines ", "b"), (None, "text without an id", "c")]
+        (5, LONG, "b"), (7, "an <|endoftext|> inside <|endoftext|>", "b"), (6, "two  spaces \n and\n \nlines ", "b"), (None, "text without an id", "c")]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,6 @@ def docs(spark):
 
 def expected_ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer, [np.array(e.ids + [0], "<u4") for e in tokenizer.encode_batch([t or "" for _, t, _ in ROWS], add_special_tokens=False)]
 
 
@@ -121,6 +120,11 @@ def test_odd_rows_have_defined_results(spark, docs):
     model = language.fit(["the cat and the dog", "der Hund und die Katze"] * 5, ["en", "de"] * 5)
     found = [r[0] for r in docs.select(language.main_language(F.col("text"), model)).collect()]
     assert [f["lang"] for f in found[:3]] == ["und"] * 3 and found[3]["lang"] == "en"
+    strange = ["\U0001f3f4\U000e0067\U000e007f", "12 !", "\U00020000\U00030000", "Привет, как дела", "the cat and the dog Привет и пока", "szczęście źdźbło wykrzyknik"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in strange], "t string").select(language.main_language(F.col("t"), model)).collect()]
+    assert [f["lang"] == "und" for f in found] == [True, True, False, False, False, False]
+    assert [f["score"] for f in found[:4]] == [0] * 4 and found[4]["lang"] == "en" and 0.5 < found[4]["score"] < 0.7
+    assert found[4]["fit"] == 1 and found[5]["fit"] < 0.3
     mixed = spark.createDataFrame([(1, "the cat and the dog and the cat der Hund und die Katze und der Hund")], "doc_id long, text string")
     assert [(r["first_word"], r["lang"]) for r in language.language_spans(mixed, model).orderBy("first_word").collect()] == [(0, "en"), (8, "de")]
     toxic = toxicity.fit(["fine words here. you fool"] * 20 + ["fine words here. you there"] * 20, [1] * 20 + [0] * 20)  # made up for the test
@@ -134,14 +138,48 @@ def test_odd_rows_have_defined_results(spark, docs):
     assert rules.judge(docs.select("doc_id", rules.measures(F.col("text")).alias("m")).select("doc_id", "m.*"), rules.votes(), F.lit(True)).count() == len(ROWS)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+
 def test_licences_match_by_canonical_text(spark):
     text = "Intro\n(c) 2001 Someone\nlicensed under the APACHE Licence version 2.0\n\nfree\nto use"
-    known = licenses.known_notices(spark, [*licenses.NOTICES, ("own", "Free to use!")])
-    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
-    assert sorted(tuple(r) for r in licenses.scan(docs, known).collect()) == [(1, "Apache-2.0", "line", 2), (1, "own", "paragraph", 1)]
+    known = licenses.known_licenses(spark, [("own", "Free to use!")])
+    joined = "Some code. Released under the mit licence! More of it."
+    rewrapped = "The MIT License\n\nCopyright (c) 2020 An Author\nAll rights reserved.\n\n" + "\n\n".join(" ".join(p.split()) for p in MIT.upper().replace(",", "").split("\n\n"))
+    docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, joined), (5, MIT), (6, rewrapped), (7, MIT[:-20])], "doc_id long, text string")
+    assert sorted(tuple(r) for r in licenses.scan(docs, known).collect()) == [
+        (1, "Apache-2.0", "line", 2), (1, "own", "paragraph", 1), (4, "MIT", "sentence", 1), (5, "MIT", "text", 0), (6, "MIT", "text", 0)]
     assert licenses.digest("A, b") == hashlib.sha256(b"a b").hexdigest()
 
 
+@pytest.mark.parametrize("name", ["Apache-2.0", "GPL-2", "GPL-3", "LGPL-2.1", "MPL-2.0"])
+def test_whole_license_texts_are_known(name):
+    path = f"/usr/share/common-licenses/{name}"
+    if not os.path.exists(path):
+        pytest.skip("this system keeps no license texts")
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    changed = "Copyright 2022 Someone\n" + " \n".join(text.upper().replace("LICENSE", "LICENCE").split("\n"))
+    assert {licenses.digest(text), licenses.digest(changed)} <= {digest for _, digest in licenses.TEXTS}
+
+
 def test_mixture_reaches_its_weights(spark, docs):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("same text").alias("text"),
                                       F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
