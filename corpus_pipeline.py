@@ -24,13 +24,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those where no language has a third of the letters."""
+    """Drop documents without letters, those where no learned language has a third of them, and those in other languages."""
     found = language.main_language(F.col("text"), language.train(docs))
-    return docs.filter(found["score"] >= 1 / 3)
+    placed = docs.withColumn("_found", found).filter((F.col("_found.score") >= 1 / 3) & (F.col("_found.fit") >= language.LEAST_FIT))
+    return placed.drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: that with the smallest doc_id."""
+    """Keep one document of each near-duplicate group: that with the smallest doc_id, if any has one."""
     return simhash.drop_near_duplicates(docs)
 
 
