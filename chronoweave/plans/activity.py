@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoweave.context import work_dir
-from chronoweave.sources.tables import distinct_log_stream, stream_table, timed_events
+from chronoweave.sources.tables import stream_table, timed_events
+from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 from chronoweave.streaming.tables import BatchTableSink, read_batch_table
 
@@ -69,7 +70,7 @@ def user_activity_summary(spark: SparkSession, base_dir: str, out_dir: str | Non
     batch that runs again replaces them; calling again with the same ``out_dir`` reads only new files.
     """
     out_dir = out_dir or work_dir(spark, "user-activity")
-    events = distinct_log_stream(stream_table(spark, base_dir, "user_events"))
+    events = first_deliveries(stream_table(spark, base_dir, "user_events"))
     parts = os.path.join(out_dir, "parts")
     run_available(events, os.path.join(out_dir, "_checkpoint"), foreach_batch=BatchTableSink(parts, activity_parts))
     return merge_activity(read_batch_table(spark, parts))

@@ -22,7 +22,8 @@ from chronoweave.operators.time import millis_to_time, with_window
 from chronoweave.functions.random import uniform_int, uniform_int_sql
 from chronoweave.plans.records import PARSED_LINES_SQL, parse_event_lines
 from chronoweave.sinks.files import LabelFanout, read_fanout
-from chronoweave.sources.tables import distinct_log_stream, event_log, load_table, stream_table, timed_events
+from chronoweave.sources.tables import event_log, load_table, stream_table, timed_events
+from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 
 SCORE_SEED = 42
@@ -247,7 +248,7 @@ def enriched_line_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     def write(batch: DataFrame, batch_id: int) -> None:
         fanout(route_lines(batch, load_table(batch.sparkSession, base_dir, "profile_updates")), batch_id)
 
-    run_available(distinct_log_stream(stream_table(spark, base_dir, "event_lines")), os.path.join(out_dir, "_checkpoint"), foreach_batch=write)
+    run_available(first_deliveries(stream_table(spark, base_dir, "event_lines")), os.path.join(out_dir, "_checkpoint"), foreach_batch=write)
     return read_fanout(spark, out_dir, LINE_ROUTES).select(
         "shard", "offset", F.col("label").alias("route"), "guid", "event_name", "ts_ms", "page_id", "profile_seq", "gender", "city")
 

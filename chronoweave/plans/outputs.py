@@ -17,7 +17,8 @@ from chronoweave.functions.text import join_rendered
 from chronoweave.plans.records import label_events
 from chronoweave.sinks.files import HourlyFileWriter, LabelFanout, hour_bucket, read_fanout, read_hourly_files, write_text
 from chronoweave.sinks.kafka import keyless_messages
-from chronoweave.sources.tables import distinct_log_stream, event_log, stream_table
+from chronoweave.sources.tables import event_log, stream_table
+from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 
 EVENT_TEXT_COLS = ["guid", "event_name", "ts_ms", "page_id", "duration_ms"]
@@ -40,7 +41,7 @@ def deduplicated_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The event log as a stream, with re-delivered copies dropped within the replay horizon.
 
     """
-    return distinct_log_stream(stream_table(spark, base_dir, "user_events"))
+    return first_deliveries(stream_table(spark, base_dir, "user_events"))
 
 
 def events_to_hourly_files(spark: SparkSession, base_dir: str, out_dir: str | None = None,

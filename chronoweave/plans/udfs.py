@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from chronoweave.context import work_dir
 from chronoweave.operators.udfs import aggregate_with, apply_per_window, flat_map, map_values, map_with_lifecycle
 from chronoweave.sources.custom import read_partitioned
-from chronoweave.sources.tables import SCHEMAS, distinct_log_records, distinct_log_stream, load_table, stream_table, table_path, timed_events
+from chronoweave.sources.tables import SCHEMAS, distinct_log_records, load_table, stream_table, table_path, timed_events
+from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 from chronoweave.streaming.state import GapSessions, current_sessions, keyed_state_stream, session_schema
 
@@ -176,7 +177,7 @@ def udf_keyed_stateful(spark: SparkSession, base_dir: str, out_dir: str | None =
     late records correct them.  Calling again with the same ``out_dir`` resumes with the stored sessions.
     """
     out_dir = out_dir or work_dir(spark, "keyed-sessions")
-    events = distinct_log_stream(stream_table(spark, base_dir, "user_events")).select("guid", "log_time")
+    events = first_deliveries(stream_table(spark, base_dir, "user_events")).select("guid", "log_time")
     schema = session_schema("guid", T.LongType())
     sessions = keyed_state_stream(events, ["guid"], GapSessions("guid", "log_time", 30_000), schema)
     run_available(sessions, os.path.join(out_dir, "_checkpoint"), fmt="parquet", path=os.path.join(out_dir, "sessions"))

@@ -128,11 +128,6 @@ def distinct_log_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def distinct_log_stream(stream: DataFrame) -> DataFrame:
-    """The same for a stream, however late a shard or a copy arrives: every (shard, offset) seen is kept in the state store."""
-    return stream.dropDuplicates(["shard", "offset"])
-
-
 def event_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The typed event log with re-delivered records removed, optionally only some columns.
 

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoweave.plans.records import parse_event_lines, rejected_event_lines, typed_event_lines
-from chronoweave.sources.tables import distinct_log_stream, stream_table
+from chronoweave.sources.tables import stream_table
+from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 
 
@@ -36,7 +37,7 @@ class IngestSink:
 def ingest_event_lines(spark: SparkSession, source_dir: str, table_dir: str, quarantine_dir: str,
                        checkpoint: str) -> None:
     """Ingest every line file available now, then stop; rerun to continue."""
-    lines = distinct_log_stream(stream_table(spark, source_dir, "event_lines"))
+    lines = first_deliveries(stream_table(spark, source_dir, "event_lines"))
     run_available(lines, checkpoint, foreach_batch=IngestSink(table_dir, quarantine_dir))
 
 

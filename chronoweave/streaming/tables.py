@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoweave.operators.enrich import enrich_latest
-from chronoweave.sources.tables import distinct_log_stream, stream_table
+from chronoweave.sources.tables import stream_table
+from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 
 
@@ -36,7 +37,7 @@ def read_batch_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def dedup_log_to_table(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Write each (shard, offset) of the event log once; rerun after a stop to continue."""
-    log = distinct_log_stream(stream_table(spark, source_dir, "user_events", max_files_per_trigger=max_files_per_trigger))
+    log = first_deliveries(stream_table(spark, source_dir, "user_events", max_files_per_trigger=max_files_per_trigger))
     run_available(log, checkpoint, foreach_batch=BatchTableSink(out_dir))
 
 
