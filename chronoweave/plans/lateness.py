@@ -13,6 +13,8 @@ with *its window's* end, not with its own time:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from chronoweave.operators.firings import evicting_marker_firings, lateness_firi
 from chronoweave.operators.time import lateness_status as status_of
 from chronoweave.operators.time import millis_to_time, time_millis, with_arrival_clock, with_window
 from chronoweave.sources.tables import ARRIVAL_ORDER, timed_events
+from chronoweave.streaming.rounds import RoundWindows
 
 WINDOW = "10 seconds"
 LATENESS_MS = 2000
@@ -169,3 +172,20 @@ def marker_trigger_evict_5s(spark: SparkSession, base_dir: str, keep_ms: int = 5
                                     "duration_ms", _is_marker(), keep_ms, fire_ids=["shard", "offset"])
     return fired.select("guid", "window_start", "kind", "fire_shard", "fire_offset", "rows",
                         F.col("total").alias("total_duration_ms"))
+
+
+def late_firings_by_round(log: DataFrame, out_dir: str) -> RoundWindows:
+    """The lateness job on a stream of the event log that is read in rounds (column ``read_time``).
+
+    Processes all rounds available now and stops; call again with the same ``out_dir`` to go on.  Events without a kind are ignored.
+    """
+    windows = RoundWindows(out_dir, "read_time", ["event_name"], ARRIVAL_ORDER, ["shard", "offset"], "ts_ms", "duration_ms", 10_000, LATENESS_MS)
+    windows.run(log.withColumn("ts_ms", F.when(F.col("event_name").isNotNull(), F.col("ts_ms"))), os.path.join(out_dir, "checkpoint"))
+    return windows
+
+
+def marker_firings_by_round(log: DataFrame, out_dir: str) -> RoundWindows:
+    """The trigger job on the same kind of stream: per user, 10 s windows fire at each marker, on time and per late record."""
+    windows = RoundWindows(out_dir, "read_time", ["guid"], ARRIVAL_ORDER, ["shard", "offset"], "ts_ms", "duration_ms", 10_000, LATENESS_MS, _is_marker())
+    windows.run(log, os.path.join(out_dir, "checkpoint"))
+    return windows
