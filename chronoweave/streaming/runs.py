@@ -19,6 +19,9 @@ def run_available(stream: DataFrame, checkpoint: str, foreach_batch: Callable |
                   partition_by: list[str] | None = None, timeout_s: int | None = None) -> None:
     """Process all currently available input on ``checkpoint`` and return when done, or fail after ``timeout_s``."""
     use_rocksdb_state(stream.sparkSession)  # state may outgrow an executor's memory
+    # A log may come in very many small files; a task lists a share of them, not a single one.
+    spark = stream.sparkSession
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism))
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
