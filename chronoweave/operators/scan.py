@@ -117,7 +117,7 @@ def _as_series(arr: pa.Array) -> pd.Series:
     raise TypeError(f"scan values must be numeric, got {arr.type}")
 
 
-def _neq_prev(arr: pa.Array) -> np.ndarray:
+def differs_from_previous(arr: pa.Array) -> np.ndarray:
     """For rows 1..n-1: does the value differ from the previous row's? Nulls equal nulls."""
     n = len(arr)
     if n < 2:
@@ -172,7 +172,7 @@ class _LocalScan:
             start = np.zeros(n, dtype=bool)
             start[0] = state_key is None or head != state_key
             for a in key_arrays:
-                start[1:] |= _neq_prev(a)
+                start[1:] |= differs_from_previous(a)
             continuing = not start[0]
             run_id = np.cumsum(start)           # run 0 continues the previous batch's run
             in_first = run_id == 0

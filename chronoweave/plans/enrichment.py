@@ -9,9 +9,11 @@ version that had arrived before the fact (as-of, never revised).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronoweave.context import work_dir
 from chronoweave.operators.enrich import enrich_as_of, enrich_latest, latest_versions
@@ -22,6 +24,7 @@ from chronoweave.operators.time import millis_to_time, with_window
 from chronoweave.functions.random import uniform_int, uniform_int_sql
 from chronoweave.plans.records import PARSED_LINES_SQL, parse_event_lines
 from chronoweave.sinks.files import LabelFanout, read_fanout
+from chronoweave.sinks.keyed_table import KeyedTable
 from chronoweave.sources.tables import event_log, load_table, stream_table, timed_events
 from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
@@ -104,14 +107,18 @@ FROM activity_counts a LEFT JOIN latest l ON a.id = l.user_id
 """
 
 
-def activity_expand_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Repeat each activity row cnt times with a repeatable pseudo-random score in 1..999."""
-    facts = load_table(spark, base_dir, "activity_counts").select("seq", "id", "event_name", "cnt")
-    copies = repeat_rows(facts, "cnt", "copy")
+def scored(facts: DataFrame) -> DataFrame:
+    """Activity rows repeated cnt times, each copy with a repeatable pseudo-random score in 1..999."""
+    copies = repeat_rows(facts.select("seq", "id", "event_name", "cnt"), "cnt", "copy")
     return copies.select("seq", "copy", "id", "event_name", "cnt",
                          uniform_int(SCORE_SEED, 1, 999, "seq", "copy").alias("score"))
 
 
+def activity_expand_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeat each activity row cnt times with a repeatable pseudo-random score in 1..999."""
+    return scored(load_table(spark, base_dir, "activity_counts"))
+
+
 ACTIVITY_EXPAND_SCORES_SQL = f"""
 SELECT seq, CAST(c AS INTEGER) AS copy, id, event_name, cnt, {uniform_int_sql(SCORE_SEED, 1, 999, 'seq', 'c')} AS score
 FROM activity_counts, range(1, cnt + 1) t(c)
@@ -125,18 +132,48 @@ def scored_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich_latest(activity_expand_scores(spark, base_dir), latest, "id", "user_id", ["gender", "city"])
 
 
-def count_enrich_max_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Best-scored matched copy per gender (ties to the smallest seq, copy); unmatched copies are diverted.
+BEST_COLUMNS = "gender string, seq long, copy int, id long, event_name string, city string, cnt int, score int, before_seq long, before_copy int"
+
 
-    ``max_by`` over a (score, -seq, -copy) ordering is a partial aggregate, so a
-    dominant gender costs one row per map task before the shuffle.
+class BestByGender:
+    """``foreachBatch`` writer of the enrichment job: matched copies update the best row per gender, others go to a folder.
+
+    ``profiles`` loads the current profiles, again for every micro-batch.  Ties go to the smallest (seq, copy).  A batch that runs again
+    replaces its own unmatched copies and finds itself in the table's ledger.
     """
-    matched = scored_copies(spark, base_dir).filter(F.col("matched"))
-    cols = ["seq", "copy", "id", "event_name", "city", "cnt", "score"]
-    best = matched.groupBy("gender").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]),
-                 F.struct(F.col("score"), -F.col("seq"), -F.col("copy"))).alias("_b"))
-    return best.select("gender", *[F.col(f"_b.{c}").alias(c) for c in cols])
+
+    def __init__(self, spark: SparkSession, out_dir: str, profiles: Callable[[], DataFrame]):
+        self.unmatched_dir, self.profiles = os.path.join(out_dir, "unmatched"), profiles
+        table, schema, order = os.path.join(out_dir, "best"), T.StructType.fromDDL(BEST_COLUMNS), ["score", "before_seq", "before_copy"]
+        started = KeyedTable.exists(spark, table)
+        self.table = KeyedTable(spark, table, schema, ["gender"], order, 1) if started else \
+            KeyedTable.create(spark.createDataFrame([], schema), table, ["gender"], order, 1)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        copies = enrich_latest(scored(batch), self.profiles(), "id", "user_id", ["gender", "city"]).persist()
+        try:
+            copies.filter(~F.col("matched")).select("seq", "copy", "id", "event_name", "cnt", "score") \
+                .write.mode("overwrite").parquet(os.path.join(self.unmatched_dir, f"batch={batch_id}"))
+            ordered = copies.filter("matched").withColumns({"before_seq": -F.col("seq"), "before_copy": -F.col("copy")})
+            self.table.apply(ordered, [batch_id])
+        finally:
+            copies.unpersist()
+
+
+def best_by_gender(facts: DataFrame, profiles: Callable[[], DataFrame], out_dir: str) -> BestByGender:
+    """Run the enrichment job over all that a stream of activity rows has now; call again with the same ``out_dir`` to go on."""
+    job = BestByGender(facts.sparkSession, out_dir, profiles)
+    run_available(facts, os.path.join(out_dir, "checkpoint"), foreach_batch=job)
+    return job
+
+
+def count_enrich_max_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best-scored matched copy per gender, from a table that the stream of activity rows keeps up to date."""
+    def profiles() -> DataFrame:
+        return latest_versions(load_table(spark, base_dir, "profile_updates"), "user_id", "seq", ["gender", "city"])
+
+    job = best_by_gender(stream_table(spark, base_dir, "activity_counts"), profiles, work_dir(spark, "best-by-gender"))
+    return job.table.read().drop("before_seq", "before_copy")
 
 
 COUNT_ENRICH_MAX_BY_GENDER_SQL = f"""

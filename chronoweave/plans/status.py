@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoweave.context import work_dir
 from chronoweave.operators.enrich import latest_versions
 from chronoweave.operators.state import expiring_lists, running_concat
+from chronoweave.sinks.keyed_table import KeyedTable
 from chronoweave.sources.tables import load_table
 
 TTL_SECONDS = 5
@@ -92,15 +94,32 @@ FROM status_current s FULL OUTER JOIN l ON s.id = l.id
 """
 
 
-def status_upsert_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The final table of the ledgered upsert: batches applied once each, in batch order.
+#: Writer batches applied by one commit; each is still applied as a whole, and once.
+BATCHES_PER_COMMIT = 25
+
+
+def open_status_table(current: DataFrame, folder: str) -> KeyedTable:
+    """A status table in ``folder`` that starts as ``current``; each row keeps the place in order of its last change."""
+    return KeyedTable.create(current.withColumn("seq", F.lit(None).cast("long")), folder, ["id"], ["seq"])
+
 
-    Skipping replayed batches and applying the rest in order gives, per id, the
-    change with the greatest seq, so the batch form equals the plain upsert;
-    the ledger and the per-batch transactions live in
-    :func:`chronoweave.sinks.jdbc.upsert_batches_exactly_once`.
+def apply_status_batches(table: KeyedTable, changes: DataFrame, per_commit: int = BATCHES_PER_COMMIT) -> None:
+    """Apply the writer batches in ``changes`` that are not in the table's ledger, in ascending order.
+
+    Call again with the same changes after a stop: what was committed is skipped, the rest is applied.
     """
-    return status_upsert(spark, base_dir)
+    pending = changes.select("batch_id").distinct().join(table.ledger(), "batch_id", "left_anti").orderBy("batch_id")
+    pending = [row["batch_id"] for row in pending.collect()]
+    for at in range(0, len(pending), per_commit):
+        now = pending[at:at + per_commit]
+        table.apply(changes.filter(F.col("batch_id").isin(now)).withColumnRenamed("change_time", "updated_time"), now)
+
+
+def status_upsert_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The status table after applying every writer batch once, from a table whose ledger names the batches applied."""
+    table = open_status_table(load_table(spark, base_dir, "status_current"), work_dir(spark, "status-table"))
+    apply_status_batches(table, load_table(spark, base_dir, "status_updates"))
+    return table.read().drop("seq")
 
 
 def status_shard_concat(spark: SparkSession, base_dir: str) -> DataFrame:
