@@ -2,9 +2,10 @@
 
 A tokenizer first splits a text into pre-tokens and then each pre-token into pieces, by itself.  So pieces are
 counted once for every distinct pre-token of the corpus, and a document's tokens are the sum over its
-pre-tokens of frequency times pieces.  The commonest pre-tokens form a table of bounded size that every task
-holds; documents meet the others in a join.  A pre-token outside that table has less than one in
-``COMMON`` of all occurrences, so no key of the join is hot.
+pre-tokens of frequency times pieces.  Pre-tokens with at least one in ``COMMON`` of all occurrences, which are no more
+than ``COMMON``, form a table that every task holds; documents meet the others in a join, none of whose keys is thus hot.
+
+This holds for tokenizers that drop white space between pre-tokens.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chronoweave.llm.common import Memo, saved, table
+from chronoweave.context import delete_at_exit, work_dir
+from chronoweave.llm.common import saved, table
 from chronoweave.llm.tokens import load_spec, slices
 
-#: Pre-tokens held by every task; with KEY_CHARS characters each they take a few megabytes.
-COMMON = 50_000
+#: The most pre-tokens a task may hold; natural text has about a tenth as many that are so common.
+COMMON = 500_000
 #: Longer pre-tokens are known by a digest, so that keys stay short however long a text runs without a break.
 KEY_CHARS = 32
+#: Words split by one call of the tokenizer.
+JOINED = 1000
 #: Documents with more tokens are over the limit.
 LIMIT = 2048
 
@@ -48,9 +52,9 @@ class PreTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         self.around = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known = Memo(self._split)
 
     def _split(self, word: str) -> list[str]:
+        """The pre-tokens of one word, whatever it holds."""
         found: list[str] = []
         for part in self.around.split(word) if self.around else [word]:
             if part in self.special:
@@ -60,6 +64,37 @@ class PreTokenizer:
                 found += [text for text, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
         return found
 
+    def _split_joined(self, words: list[str]) -> tuple[list[str], list[int]] | None:
+        """The pre-tokens of several words and how many each has; None if normalising moves the words, so that they must be split singly."""
+        text = " ".join(words)
+        plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        if len(plain) != len(text):
+            return None
+        found = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        return [p for p, _ in found], np.bincount(np.searchsorted(ends, [a for _, (a, _) in found], side="right"), minlength=len(words)).tolist()
+
+    def split(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """(pre-tokens, first, sizes): word i has pre-tokens[first[i]:first[i] + sizes[i]]."""
+        joint = np.array([word.isascii() and not (self.around and self.around.search(word)) for word in words], bool)
+        order = np.argsort(~joint, kind="stable")
+        found, sizes, n = [], [], int(joint.sum())
+        for k in range(0, n, JOINED):
+            some = [words[i] for i in order[k:min(k + JOINED, n)]]
+            together = self._split_joined(some)
+            if together is None:
+                each = [self._split(word) for word in some]
+                together = [p for ps in each for p in ps], [len(ps) for ps in each]
+            found += together[0]
+            sizes += together[1]
+        for i in order[n:]:
+            each = self._split(words[i])
+            found += each
+            sizes.append(len(each))
+        by_word, first = np.empty(len(words), "i8"), np.empty(len(words), "i8")
+        by_word[order], first[order] = sizes, np.cumsum(sizes) - sizes
+        return found, first, by_word
+
     def pieces(self, pre_token: str) -> int:
         return 1 if pre_token in self.special else len(self.tokenizer.model.tokenize(pre_token))
 
@@ -71,14 +106,13 @@ class PreTokenizer:
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         per_text = np.diff(words.offsets.to_numpy())
         coded = words.flatten().dictionary_encode()
-        split = [self.known[word] for word in coded.dictionary.to_pylist()]
+        found, first, sizes = self.split(coded.dictionary.to_pylist())
         places: dict[str, int] = {}
-        flat = np.array([places.setdefault(p, len(places)) for found in split for p in found], "i8")
-        sizes = np.array([len(found) for found in split], "i8")
+        flat = np.array([places.setdefault(p, len(places)) for p in found], "i8")
         codes = coded.indices.to_numpy()
         lengths = sizes[codes]
         ends = np.cumsum(lengths)
-        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + lengths, lengths)
+        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[codes] - ends + lengths, lengths)
         text = np.repeat(np.repeat(np.arange(len(per_text)), per_text), lengths)
         pairs, times = np.unique(text * max(1, len(places)) + flat[take], return_counts=True)
         return list(places), *np.divmod(pairs, max(1, len(places))), times
@@ -115,7 +149,8 @@ def token_counts(docs: DataFrame, spec: str, common: int = COMMON) -> DataFrame:
     other columns are ignored.
     """
     pieces = pre_token_pieces(docs, spec)
-    held = {row["key"]: row["pieces"] for row in pieces.orderBy(F.desc("times"), "key").limit(common).select("key", "pieces").collect()}
+    least = pieces.agg(F.sum("times")).first()[0] or 0
+    held = {row["key"]: row["pieces"] for row in pieces.filter(F.col("times") * common >= least).select("key", "pieces").collect()}
     rare = pa.list_(pa.struct([("key", pa.string()), ("times", pa.int64())]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,22 +164,21 @@ def token_counts(docs: DataFrame, spec: str, common: int = COMMON) -> DataFrame:
             ends = np.searchsorted(text[rest], np.arange(batch.num_rows + 1))
             pairs = pa.StructArray.from_arrays([pa.array([keys[i] for i in which[rest]], pa.string()), pa.array(times[rest], pa.int64())],
                                                fields=list(rare.value_type))
-            yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "print", "n_bytes")), pa.array(known),
+            yield pa.record_batch([*(batch.column(c) for c in ("row", "doc_id", "n_bytes")), pa.array(known),
                                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs, type=rare)],
-                                  ["doc_id", "print", "n_bytes", "n_tokens", "rare"])
+                                  ["row", "doc_id", "n_bytes", "n_tokens", "rare"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Rows are told apart by id and text; equal rows are counted together and parted again at the end.
-    rows = texts.select("doc_id", F.xxhash64("text").alias("print"), F.octet_length("text").cast("long").alias("n_bytes"), "text")
+    text, path = F.coalesce("text", F.lit("")), work_dir(docs.sparkSession, "token-counts")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    counted = saved(rows.mapInArrow(count, f"doc_id {id_type}, print long, n_bytes long, n_tokens long, rare array<struct<key:string,times:long>>"))
-    row = ["doc_id", "print", "n_bytes"]
-    joined = counted.select(*row, F.inline("rare")).join(pieces.select("key", "pieces"), "key") \
-        .select(*row, (F.col("times") * F.col("pieces")).alias("n_tokens"), F.lit(0).alias("copies"))
-    sums = counted.select(*row, "n_tokens", F.lit(1).alias("copies")).union(joined) \
-        .groupBy(*row).agg(F.sum("n_tokens").alias("n_tokens"), F.sum("copies").cast("int").alias("copies"))
-    return sums.select("doc_id", "n_bytes", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-                       F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).drop("copy")
+    # Numbers tell rows apart, whatever their ids.  They hold because the rows are read back from where they were written.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    rows.mapInArrow(count, f"row long, doc_id {id_type}, n_bytes long, n_tokens long, rare array<struct<key:string,times:long>>").write.parquet(path)
+    delete_at_exit(docs.sparkSession, path)
+    counted = docs.sparkSession.read.parquet(path)
+    joined = counted.select("row", F.inline("rare")).join(pieces.select("key", "pieces"), "key") \
+        .select("row", (F.col("times") * F.col("pieces")).alias("n_tokens"))
+    return counted.drop("rare").unionByName(joined, allowMissingColumns=True).groupBy("row") \
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")).drop("row")
 
 
 def counted_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-@pytest.mark.parametrize("common", [0, 5, 50_000])
+@pytest.mark.parametrize("common", [0, 5, 500_000])
 def test_counts_equal_those_of_the_tokenizer(spark, tokenizer, common):
     rng = random.Random(4)
-    parts = [" ", "  ", "\n", "\t", "\x1c", "\u0085", " ", "a", "The", "house", "É", "é", "́", "'s", "'ll", "12", "3", "!?", "<|endoftext|>",
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\u0085", " ", "a", "The", "house", "É", "é", "́", "'s", "'ll", "12", "3", "!?", "don't", "A1b2", "x=y;", "\x01", "<|endoftext|>",
              "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "日本", "😀", "İ", "ß", "internationalisation"]
     texts = [None, "", " ", "ab" * 30_000, "=" * 500, "=" * 500, "word " * 50_000] + ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(800)]
     rows = [(i if i % 7 else None, t) for i, t in enumerate(texts)] + [(3, texts[3]), (3, "another text"), (8, texts[8]), (8, texts[8])]
