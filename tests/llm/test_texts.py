@@ -105,15 +105,38 @@ def test_measures_against_plain_counting():
 
 
 @pytest.mark.parametrize("size", [200, 10**9])
-@pytest.mark.parametrize("common", range(5))
-def test_every_kind_of_junk_is_rejected_however_rare(size, common):
-    kinds = np.ones((5, 5), int) * [1, 0, 0, 0, 0] - np.diag([2, 1, 1, 1, 1])
-    patterns = np.concatenate([[[1, 0, 0, 0, 0], [0, 0, 0, 0, 0]], kinds])
-    for share in (0.005, 0.1, 0.6):
-        counts = np.array([size * (0.95 - share), size * 0.03] + [1.0] * 5)
-        counts[2 + common] = size * share
-        good = rules.estimate(patterns, counts)
-        assert (good[:2] > 0.5).all() and (good[2:] < 0.5).all(), (share, good)
+def test_a_rule_that_objects_at_random_is_outvoted(size):
+    patterns = np.array([[a, b, c] for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
+    for at_random in (0.0, 0.1, 0.4):
+        for faulty in (0.001, 0.02, 0.3):
+            # The first rule is right in most cases or votes at random; the two others are right nine times in ten.
+            chance = {True: [0.9, 0.05, 0.05], False: [0.02, 0.03, 0.95]}
+            noise = [at_random, 0, 1 - at_random]
+            counts = np.array([size * sum(share * np.prod([(noise if k == 0 and at_random else chance[bad])[v + 1] for k, v in enumerate(p)])
+                                          for bad, share in ((True, faulty), (False, 1 - faulty))) for p in patterns])
+            good = dict(zip(map(tuple, patterns.tolist()), rules.estimate(patterns, counts)))
+            assert good[-1, 1, 1] > 0.5 and good[1, 1, 1] > 0.5 and good[-1, -1, -1] < 0.5, (at_random, faulty)
+            if at_random and faulty >= 0.02:  # a rarer fault is as likely a false alarm of both others
+                assert good[1, -1, -1] < 0.5, (at_random, faulty)
+
+
+@pytest.mark.parametrize("copies", [1, 40])
+def test_every_kind_of_junk_is_rejected_however_rare(spark, copies):
+    # Texts made up for the test: plain ones, and one of each kind of junk beside many of another.
+    rng = random.Random(6)
+    words = [f"{a}{b}{c}" for a in ("ba", "ko", "min", "ter") for b in ("la", "ru", "de", "so") for c in ("", "n", "ng", "st")]
+
+    def sentence(n=40):
+        return rng.sample(words, n)
+
+    junk = {"symbols": lambda: " ".join(w + rng.choice(["#", " $$", "%%", "|"]) for w in sentence()), "capitals": lambda: " ".join(sentence()).upper(),
+            "doubled": lambda: " ".join(w for w in sentence() for _ in (0, 1)), "long": lambda: " ".join("".join(rng.sample(words, 6)) for _ in range(30)),
+            "lines": lambda: "\n".join([" ".join(sentence(4))] * 9)}
+    texts = [("good", " ".join(sentence()) + ".") for _ in range(60)] + [(kind, make()) for kind, make in junk.items()]
+    texts = texts * copies + [("capitals", junk["capitals"]()) for _ in range(20 * copies)]
+    rows = spark.createDataFrame(texts, "kind string, text string").select("kind", rules.measures(F.col("text")).alias("m")).select("kind", "m.*")
+    for row in rules.judge(rows, rules.votes(), F.lit(True)).collect():
+        assert (row["quality"] >= 0.5) == (row["kind"] == "good"), row
 
 
 def test_odd_rows_have_defined_results(spark, docs):
