@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,11 @@ COMMON = 500_000
 KEY_CHARS = 32
 #: Words split by one call of the tokenizer.
 JOINED = 1000
+#: Texts are split in slices of about this many bytes, which bounds a task's memory.
+SLICE_BYTES = 4 << 20
 #: Documents with more tokens are over the limit.
 LIMIT = 2048
+_SPACE = re.compile(r"\s")
 
 
 def key_of(pre_token: str) -> str:
@@ -42,6 +46,11 @@ def key_of(pre_token: str) -> str:
     return "\n" + hashlib.blake2b(pre_token.encode(), digest_size=15).hexdigest()  # no pre-token holds a line feed
 
 
+def _keeps_places(word: str) -> bool:
+    """Whether composing and lower-casing leave every character of a word where it is."""
+    return unicodedata.is_normalized("NFC", word) and len(word.lower()) == len(word) and not _SPACE.search(word)
+
+
 class PreTokenizer:
     """Splits texts into pre-tokens and counts the pieces of one, as the tokenizer does.
 
@@ -76,7 +85,7 @@ class PreTokenizer:
 
     def split(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """(pre-tokens, first, sizes): word i has pre-tokens[first[i]:first[i] + sizes[i]]."""
-        joint = np.array([word.isascii() and not (self.around and self.around.search(word)) for word in words], bool)
+        joint = np.array([(word.isascii() or _keeps_places(word)) and not (self.around and self.around.search(word)) for word in words], bool)
         order = np.argsort(~joint, kind="stable")
         found, sizes, n = [], [], int(joint.sum())
         for k in range(0, n, JOINED):
@@ -123,7 +132,7 @@ def pre_token_pieces(docs: DataFrame, spec: str) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = PreTokenizer(spec)
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             found, _, which, times = splitter.frequencies(batch.column("text"))
             keys = [key_of(p) for p in found]
             long = [None if k == p else p for k, p in zip(keys, found)]
@@ -155,7 +164,7 @@ def token_counts(docs: DataFrame, spec: str, common: int = COMMON) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = PreTokenizer(spec)
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             found, text, which, times = splitter.frequencies(batch.column("text"))
             keys = [key_of(p) for p in found]
             each = np.array([held.get(k, -1) for k in keys], "i8")[which] if keys else np.empty(0, "i8")
