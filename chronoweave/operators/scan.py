@@ -47,7 +47,7 @@ SLICE_BYTES = 256 << 20
 BROADCAST_SLICES = 200_000
 
 _PART = "_scan_part"
-_LAST = "_scan_last"
+_LAST = "_scan_last"  # marks the last row of a slice
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from chronoweave.context import delete_at_exit, work_dir
 from chronoweave.operators.scan import differs_from_previous, slice_count
 
-_MARKS = T.StructType([T.StructField("_start", T.LongType()), T.StructField("_first", T.BooleanType()), T.StructField("_last", T.BooleanType())])
+_MARKS = T.StructType([T.StructField("_start", T.LongType()), T.StructField("_first", T.BooleanType()), T.StructField("_scan_last", T.BooleanType())])
 
 
 def _mark_sessions(keys: list[str], time: str, gap: int):
@@ -72,7 +72,7 @@ def with_session_start(df: DataFrame, time_ms: str, gap_ms: int, keys: list[str]
     delete_at_exit(spark, path)
     rows = spark.read.schema(schema).parquet(path)
 
-    edges = rows.filter("_first or _last").groupBy("_slice", *keys, "_start").agg(F.max(time_ms).alias("_latest"))
+    edges = rows.filter("_first or _scan_last").groupBy("_slice", *keys, "_start").agg(F.max(time_ms).alias("_latest"))
     along = Window.orderBy("_slice", *keys, "_start")
     goes_on = F.coalesce(F.col("_start") - F.lag("_latest").over(along) <= gap_ms, F.lit(False))
     for k in keys:
