@@ -20,12 +20,15 @@ columns.  Firings accumulate: no firing purges the window.
 
 from __future__ import annotations
 
+import heapq
+from itertools import repeat
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronoweave.operators.scan import Prefix, ordered_scan
-from chronoweave.operators.udfs import sorted_groups
+from chronoweave.operators.udfs import fold_sorted_groups
 
 
 def _end_ms() -> Column:
@@ -104,6 +107,63 @@ def marker_firings(rows: DataFrame, keys: list[str], order: list[str], value: st
     return early.unionByName(late).unionByName(on_time)
 
 
+class _EvictingWindow:
+    """One window replayed in arrival order: a heap of the rows not yet evicted, oldest first, with running totals."""
+
+    def __init__(self, key: tuple, group: list[str], time_ms: str, value: str, keep_ms: int, fire_ids: list[str]):
+        self.key = dict(zip(group, key))
+        self.time_ms = time_ms
+        self.value = value
+        self.keep_ms = keep_ms
+        self.fire_ids = fire_ids
+        self.kept: list[tuple[int, bool, int]] = []
+        self.newest = None
+        self.numbers = self.total = 0
+        self.on_time_due = self.on_time_done = False
+
+    def _keep(self, time: int, value: int | None) -> None:
+        heapq.heappush(self.kept, (time, value is not None, value or 0))
+        self.newest = time if self.newest is None else max(self.newest, time)
+        self.numbers += value is not None
+        self.total += value or 0
+
+    def _fire(self, out: dict, kind: str, newest: int | None, ids: list) -> None:
+        while self.kept and self.kept[0][0] <= newest - self.keep_ms:
+            _, is_number, value = heapq.heappop(self.kept)
+            self.numbers -= is_number
+            self.total -= value
+        if not self.kept:
+            self.newest = None
+        for column, v in self.key.items():
+            out[column].append(v)
+        for column, v in zip(self.fire_ids, ids):
+            out[f"fire_{column}"].append(v)
+        out["kind"].append(kind)
+        out["rows"].append(len(self.kept))
+        out["total"].append(self.total if self.numbers else None)
+
+    def finish(self, out: dict) -> None:
+        if self.on_time_due and not self.on_time_done:
+            self._fire(out, "on_time", self.newest, [None] * len(self.fire_ids))
+            self.on_time_done = True
+
+    def add(self, rows: dict, out: dict) -> None:
+        end_ms = self.key["window_end"] // 1000
+        ids = zip(*[rows[i] for i in self.fire_ids]) if self.fire_ids else repeat(())
+        for time, value, marker, clock, at in zip(rows[self.time_ms], rows[self.value], rows["_marker"], rows["clock_ms"], ids):
+            on_time = clock is None or clock < end_ms
+            if not on_time:
+                self.finish(out)
+            if marker:  # its time counts in the firing that removes it
+                self._fire(out, "early", time if self.newest is None else max(self.newest, time), at)
+                continue
+            self._keep(time, value)
+            if on_time:
+                self.on_time_due = True
+            else:
+                self._fire(out, "late", self.newest, at)
+
+
 def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str], time_ms: str, value: str,
                             marker: Column, keep_ms: int, fire_ids: list[str]) -> DataFrame:
     """Marker-triggered firings where each evaluation first evicts markers and old rows for good.
@@ -112,53 +172,18 @@ def evicting_marker_firings(rows: DataFrame, keys: list[str], order: list[str],
     current rows (markers included), every marker and every row with
     ``time_ms <= m - keep_ms`` is removed permanently.  The on-time firing happens
     after the last on-time row and before the first late row of the window.
-    Each (key, window) is replayed in arrival order inside one Arrow pass over
-    key-partitioned, sorted rows.
+    ``value`` is a whole number or null.
+
+    Each (key, window) is replayed in arrival order over key-partitioned, sorted
+    rows.  A row enters and leaves a heap once, so a window takes time in
+    proportion to its rows, and only rows not yet evicted are in memory.
     """
     group = keys + ["window_start", "window_end"]
     cols = list(dict.fromkeys(group + order + fire_ids + [time_ms, value, "clock_ms"]))
     base = rows.withColumn("_marker", F.coalesce(marker, F.lit(False))).select(*cols, "_marker")
     schema = base.schema
-    out_fields = [schema[c] for c in group] + [T.StructField("kind", T.StringType())] + \
-        [T.StructField(f"fire_{i}", schema[i].dataType) for i in fire_ids] + \
-        [T.StructField("rows", T.LongType()), T.StructField("total", T.LongType())]
-    out_schema = T.StructType(out_fields)
-
-    def replay(key, rows):
-        times, values, markers, clocks = rows[time_ms], rows[value], rows["_marker"], rows["clock_ms"]
-        end_ms = rows["window_end"][0] // 1000
-        current: list[int] = []
-        out = {f.name: [] for f in out_fields}
-
-        def fire(kind, at):
-            nonlocal current
-            if current:
-                m = max(times[i] for i in current)
-                current = [i for i in current if not markers[i] and times[i] > m - keep_ms]
-            vals = [values[i] for i in current if values[i] is not None]
-            for n, c in enumerate(group):
-                out[c].append(key[n])
-            out["kind"].append(kind)
-            for i in fire_ids:
-                out[f"fire_{i}"].append(None if at is None else rows[i][at])
-            out["rows"].append(len(current))
-            out["total"].append(sum(vals) if vals else None)
-
-        on_time_due = on_time_done = False
-        for pos in range(len(times)):
-            row_on_time = clocks[pos] is None or clocks[pos] < end_ms
-            if not row_on_time and on_time_due and not on_time_done:
-                fire("on_time", None)
-                on_time_done = True
-            current.append(pos)
-            if markers[pos]:
-                fire("early", pos)
-            elif row_on_time:
-                on_time_due = True
-            else:
-                fire("late", pos)
-        if on_time_due and not on_time_done:
-            fire("on_time", None)
-        return out
-
-    return sorted_groups(base, group, order, replay, out_schema, as_lists=True)
+    out_schema = T.StructType(
+        [schema[c] for c in group] + [T.StructField("kind", T.StringType())]
+        + [T.StructField(f"fire_{i}", schema[i].dataType) for i in fire_ids]
+        + [T.StructField("rows", T.LongType()), T.StructField("total", T.LongType())])
+    return fold_sorted_groups(base, group, order, lambda key: _EvictingWindow(key, group, time_ms, value, keep_ms, fire_ids), out_schema)

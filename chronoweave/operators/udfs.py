@@ -197,6 +197,43 @@ def sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn: Callable
     return ordered.mapInArrow(run, schema)
 
 
+def fold_sorted_groups(df: DataFrame, keys: list[str], order: list[str], begin: Callable, schema: T.StructType) -> DataFrame:
+    """Replay the rows of every group of ``keys`` in ``order`` without holding them all.
+
+    ``begin(key)`` returns an object that keeps what the group needs between rows.  Its ``add(rows, out)`` is called
+    with the group's next rows, a dict of column lists (timestamps as epoch microseconds), and ``finish(out)`` after the
+    last; both append to the lists of ``out``, one for each column of ``schema``.
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def built(out):
+        return pa.table([pa.array(out[f.name], type=f.type) for f in arrow_schema], schema=arrow_schema).to_batches()
+
+    def run(batches):
+        key = group = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            table = pa.Table.from_batches([batch])
+            columns = {c: _pylist(table.column(c)) for c in table.column_names}
+            starts = [0, *np.flatnonzero(_key_changes(table, keys)), table.num_rows]
+            out = {name: [] for name in arrow_schema.names}
+            for a, b in zip(starts[:-1], starts[1:]):
+                here = tuple(columns[k][a] for k in keys)
+                if group is None or here != key:
+                    if group is not None:
+                        group.finish(out)
+                    key, group = here, begin(here)
+                group.add({c: v[a:b] for c, v in columns.items()}, out)
+            yield from built(out)
+        if group is not None:
+            out = {name: [] for name in arrow_schema.names}
+            group.finish(out)
+            yield from built(out)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
 def _pylist(col) -> list:
     """Python values of an Arrow column; timestamps become epoch microseconds (no datetime objects)."""
     if pa.types.is_timestamp(col.type):

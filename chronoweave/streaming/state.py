@@ -34,11 +34,15 @@ def keyed_state_stream(df: DataFrame, keys: list[str], processor: StatefulProces
         statefulProcessor=processor, outputStructType=output_schema, outputMode=output_mode, timeMode=time_mode)
 
 
-def _millis(times: pd.Series) -> list[int]:
-    """Epoch milliseconds of a timestamp column (naive values are UTC)."""
+def _epoch(times: pd.Series, unit: str) -> list[int]:
+    """Whole units since the epoch of a timestamp column (naive values are UTC)."""
     if getattr(times.dt, "tz", None) is not None:
         times = times.dt.tz_convert("UTC").dt.tz_localize(None)
-    return ((times - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)).astype("int64").tolist()
+    return ((times - pd.Timestamp(0)) // pd.Timedelta(1, unit=unit)).astype("int64").tolist()
+
+
+def _millis(times: pd.Series) -> list[int]:
+    return _epoch(times, "ms")
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -79,45 +83,64 @@ class ExpiringList(StatefulProcessor):
     ``ttl_ms`` or more after the previous access, the old list is removed from
     state first and a new list starts with this row.  Emits, per row, the list
     so far concatenated and the time the list started.
+
+    With ``timers``, in the time mode ``EventTime`` over a stream with a watermark
+    on ``time_col``, a list is also removed once the watermark is ``ttl_ms`` past
+    its last access, so ids that go quiet leave nothing in state.  Spark drops
+    rows behind the watermark, so its delay must cover how late rows can be.
     """
 
-    def __init__(self, key: str, order: list[str], time_col: str, value: str, ttl_ms: int, sep: str = ""):
+    def __init__(self, key: str, order: list[str], time_col: str, value: str, ttl_ms: int, sep: str = "", timers: bool = False):
         self.key = key
         self.order = order
         self.time_col = time_col
         self.value = value
-        self.ttl_ms = ttl_ms
+        self.ttl_us = ttl_ms * 1000
         self.sep = sep
+        self.timers = timers
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
         self.items = handle.getListState("items", T.StructType([T.StructField("v", T.StringType())]))
-        self.meta = handle.getValueState("meta", T.StructType([T.StructField("start_ms", T.LongType()),
-                                                                T.StructField("last_ms", T.LongType())]))
+        self.meta = handle.getValueState("meta", T.StructType([T.StructField("start_us", T.LongType()),
+                                                                T.StructField("last_us", T.LongType())]))
+
+    def _expiry_ms(self, last_us: int) -> int:
+        return -(-(last_us + self.ttl_us) // 1000)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _gather(rows, self.order)
         if pdf.empty:
             return
         items = [r[0] for r in self.items.get()] if self.meta.exists() else []
-        start_ms, last_ms = self.meta.get() if self.meta.exists() else (None, None)
+        start_us, last_us = self.meta.get() if self.meta.exists() else (None, None)
+        if self.timers and last_us is not None:
+            self.handle.deleteTimer(self._expiry_ms(last_us))
         out_start, out_hist = [], []
-        for t_ms, v in zip(_millis(pdf[self.time_col]), pdf[self.value]):
-            if last_ms is not None and t_ms - last_ms >= self.ttl_ms:
-                items, start_ms = [], None
+        for t_us, v in zip(_epoch(pdf[self.time_col], "us"), pdf[self.value]):
+            if last_us is not None and t_us - last_us >= self.ttl_us:
+                items, start_us = [], None
                 self.items.clear()
-            if start_ms is None:
-                start_ms = t_ms
+            if start_us is None:
+                start_us = t_us
             if v is not None and not pd.isna(v):
                 items.append(v)
                 self.items.appendValue((v,))
-            last_ms = t_ms
-            out_start.append(pd.Timestamp(start_ms, unit="ms", tz="UTC"))
+            last_us = t_us
+            out_start.append(pd.Timestamp(start_us, unit="us", tz="UTC"))
             out_hist.append(self.sep.join(items))
-        self.meta.update((start_ms, last_ms))
+        self.meta.update((start_us, last_us))
+        if self.timers:
+            self.handle.registerTimer(self._expiry_ms(last_us))
         pdf["burst_start"] = out_start
         pdf["history"] = out_hist
         yield pdf[self.order + [self.key, self.time_col, "burst_start", "history"]]
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.items.clear()
+        self.meta.clear()
+        return iter(())
+
     def close(self) -> None:
         pass
 
