@@ -3,7 +3,8 @@
 Both sides get the same epoch-aligned tumbling window on their own event
 time; the join key is ``(key, window_start)``, so each shuffle partition holds
 whole windows and the join is an ordinary sort-merge (or broadcast) equi-join.
-On streams the same functions work after ``withWatermark`` on both sides.
+They work on tables; :func:`chronoweave.streaming.windows.window_join_stream`
+joins two streams.
 """
 
 from __future__ import annotations

@@ -39,6 +39,27 @@ def user_window_stats_stream(events: DataFrame, size: str = "30 seconds", slide:
                           F.transform("_top", lambda s: s["duration_ms"]).alias("top2_duration_ms"))
 
 
+def window_join_stream(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_ms: str, right_ms: str,
+                       size_ms: int, how: str = "full", delay: str = "0 seconds") -> DataFrame:
+    """Join rows of two streams that have equal keys and times in the same tumbling window.
+
+    Gives the columns of :func:`chronoweave.operators.joins.window_join`.  Pairs come out at once; a row without a
+    partner comes out once, with nulls, after the watermark has passed its window, and then leaves the state.  The
+    watermark trails the slower stream by ``delay``, and Spark drops rows behind it.  Rows without a time are left out.
+    """
+    def timed(stream: DataFrame, key: str, time_ms: str, side: str) -> DataFrame:
+        return (stream.withColumn(f"_{side}_time", millis_to_time(time_ms)).withWatermark(f"_{side}_time", delay)
+                .withColumn(f"_{side}_window", F.window(f"_{side}_time", f"{size_ms} milliseconds"))
+                .withColumn(f"_{side}_key", F.col(key)).drop(f"_{side}_time"))
+
+    same = (F.col("_left_key") == F.col("_right_key")) & (F.col("_left_window") == F.col("_right_window"))
+    joined = timed(left, left_key, left_ms, "left").join(timed(right, right_key, right_ms, "right"), same, how)
+    window = F.coalesce("_left_window", "_right_window")
+    return (joined.withColumn("window_start", window["start"]).withColumn("window_end", window["end"])
+            .withColumn("key", F.coalesce("_left_key", "_right_key"))
+            .drop("_left_window", "_right_window", "_left_key", "_right_key"))
+
+
 def run_user_window_stats(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Process the event files available now into closed windows under ``out_dir``; rerun to continue."""
