@@ -7,6 +7,8 @@ distribution at a hash of the document, so a repeated task or a rerun makes the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +28,22 @@ def uniform(*keys: Column) -> Column:
 def poisson_steps(mean: Column) -> Column:
     """Column: the cumulative distribution of a Poisson variable at 0, 1, 2, ... until next to nothing is left.
 
-    Terms are built from logarithms, so large means don't underflow.
+    Terms are built from logarithms, so large means don't underflow.  Counts over nine standard deviations below the
+    mean have next to no share and are not summed, so a large mean takes time in proportion to itself.
     """
-    last = F.ceil(mean + 9 * F.sqrt(mean) + 20).cast("int")
-    start = F.struct((-mean).alias("log"), F.array(F.exp(-mean)).alias("steps"))
+    spread = 9 * F.sqrt(mean) + 20
+    first, last = F.greatest(F.floor(mean - spread), F.lit(0)).cast("int"), F.ceil(mean + spread).cast("int")
+    # The logarithm of first!, by Stirling's series.
+    log_factorial = F.when(first > 0, first * F.log(first) - first + F.log(2 * math.pi * first) / 2 + 1 / (12 * first)).otherwise(0.0)
+    log = F.when(first > 0, first * F.log(mean)).otherwise(0.0) - mean - log_factorial
+    start = F.struct(log.alias("log"), F.array(F.exp(log)).alias("steps"))
 
     def add(acc: Column, k: Column) -> Column:
         log = acc["log"] + F.log(mean) - F.log(k)
         return F.struct(log.alias("log"), F.array_append(acc["steps"], F.element_at(acc["steps"], -1) + F.exp(log)).alias("steps"))
 
-    return F.when(mean > 0, F.aggregate(F.sequence(F.lit(1), last), start, add, lambda acc: acc["steps"])).otherwise(F.array(F.lit(1.0)))
+    summed = F.aggregate(F.sequence(first + 1, last), start, add, lambda acc: acc["steps"])
+    return F.when(mean > 0, F.concat(F.array_repeat(F.lit(0.0), first), summed)).otherwise(F.array(F.lit(1.0)))
 
 
 def source_rates(docs: DataFrame, weights: dict[str | None, float] | None = None, flatten: float = FLATTEN) -> DataFrame:

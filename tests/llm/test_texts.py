@@ -1,6 +1,7 @@
 """Corpus operators on small odd tables: nulls, empty and long texts, repeats, clashing columns, empty tables."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -211,3 +212,13 @@ def test_mixture_reaches_its_weights(spark, docs):
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
     steps = spark.range(1).select(mixing.poisson_steps(F.lit(900.0))).first()[0]
     assert abs(steps[-1] - 1) < 1e-6 and abs(next(k for k, s in enumerate(steps) if s > 0.5) - 900) <= 1
+
+
+@pytest.mark.parametrize("mean", [0.3, 100.0, 200.0, 900.0, 40_000.0])
+def test_poisson_steps_are_the_cumulative_distribution(spark, mean):
+    steps = spark.range(1).select(mixing.poisson_steps(F.lit(mean))).first()[0]
+    expected, total = [], 0.0
+    for k in range(len(steps)):
+        total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
+        expected.append(total)
+    assert steps == pytest.approx(expected, abs=1e-7) and expected[-1] > 1 - 1e-7
