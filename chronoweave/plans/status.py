@@ -94,8 +94,9 @@ FROM status_current s FULL OUTER JOIN l ON s.id = l.id
 """
 
 
-#: Writer batches applied by one commit; each is still applied as a whole, and once.
-BATCHES_PER_COMMIT = 25
+#: A backlog of writer batches is applied by about this many commits, each of at least so many batches.  A commit writes the table anew,
+#: so their number must not grow with the backlog.  Each batch is still applied as a whole, and once.
+COMMITS, LEAST_PER_COMMIT = 4, 25
 
 
 def open_status_table(current: DataFrame, folder: str) -> KeyedTable:
@@ -103,16 +104,18 @@ def open_status_table(current: DataFrame, folder: str) -> KeyedTable:
     return KeyedTable.create(current.withColumn("seq", F.lit(None).cast("long")), folder, ["id"], ["seq"])
 
 
-def apply_status_batches(table: KeyedTable, changes: DataFrame, per_commit: int = BATCHES_PER_COMMIT) -> None:
+def apply_status_batches(table: KeyedTable, changes: DataFrame, per_commit: int | None = None) -> None:
     """Apply the writer batches in ``changes`` that are not in the table's ledger, in ascending order.
 
     Call again with the same changes after a stop: what was committed is skipped, the rest is applied.
     """
     pending = changes.select("batch_id").distinct().join(table.ledger(), "batch_id", "left_anti").orderBy("batch_id")
     pending = [row["batch_id"] for row in pending.collect()]
+    per_commit = per_commit or max(LEAST_PER_COMMIT, -(-len(pending) // COMMITS))
     for at in range(0, len(pending), per_commit):
         now = pending[at:at + per_commit]
-        table.apply(changes.filter(F.col("batch_id").isin(now)).withColumnRenamed("change_time", "updated_time"), now)
+        rows = changes.join(F.broadcast(table.batches(now)), "batch_id", "left_semi")
+        table.apply(rows.withColumnRenamed("change_time", "updated_time"), now)
 
 
 def status_upsert_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,13 +48,17 @@ class KeyedTable:
         """(batch_id, version): every batch applied, and the commit that did."""
         return self._manifests().select(F.explode("applied").alias("batch_id"), "version")
 
+    def batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The ids as a table to join with; there may be too many for a condition."""
+        return self.spark.createDataFrame([(list(batch_ids),)], "ids array<long>").select(F.explode("ids").alias("batch_id"))
+
     def apply(self, changes: DataFrame, batch_ids: Iterable[int]) -> bool:
         """Commit the rows of ``changes`` as those of ``batch_ids``, all or none; False if these batches were applied before.
 
         Some of the batches being in the ledger and others not is an error, as rows are not told apart here.
         """
         batch_ids = sorted(set(batch_ids))
-        known = self.ledger().filter(F.col("batch_id").isin(batch_ids)).count()
+        known = self.ledger().join(F.broadcast(self.batches(batch_ids)), "batch_id", "left_semi").count()
         if known == len(batch_ids):
             return False
         if known:

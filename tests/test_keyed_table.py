@@ -48,6 +48,16 @@ def test_a_stop_and_a_restart(spark, tmp_path, monkeypatch, step, after):
         assert sorted(r["batch_id"] for r in table.ledger().collect()) == list(range(8))
 
 
+def test_a_long_backlog_takes_few_commits(spark, tmp_path):
+    current = spark.createDataFrame([(1, "old", "UP", None)], "id long, service string, status string, updated_time timestamp")
+    table = open_status_table(current, str(tmp_path / "table"))
+    feed = spark.range(600).selectExpr("id AS batch_id", "id AS seq", "id % 7 AS id", "'s' AS service", "string(id) AS status", "timestamp_seconds(id) AS change_time")
+    apply_status_batches(table, feed)
+    ledger = table.ledger().collect()
+    assert sorted(r["batch_id"] for r in ledger) == list(range(600)) and len({r["version"] for r in ledger}) <= 4
+    assert {r["id"]: r["status"] for r in table.read().collect()} == {s % 7: str(s) for s in range(593, 600)}
+
+
 def test_best_row_per_gender_and_unmatched_copies(spark, tmp_path):
     facts = "seq long, id long, event_name string, cnt int"
     profiles = spark.createDataFrame([(1, "M", "x"), (2, None, "y"), (3, "M", "z")], "user_id long, gender string, city string")
