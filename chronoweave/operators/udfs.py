@@ -85,38 +85,60 @@ class Accumulator(Protocol):
     def result(self, state: tuple): ...
 
 
+#: Partial accumulators that a map task holds before it passes them on.
+HELD_STATES = 50_000
+
+
 def aggregate_with(df: DataFrame, keys: list[str], value: str, acc: Accumulator, result_name: str,
-                   result_type: T.DataType) -> DataFrame:
+                   result_type: T.DataType, held: int = HELD_STATES) -> DataFrame:
     """Aggregate ``value`` per key with a user accumulator, combining inside map tasks first.
 
-    Map tasks fold their rows into one partial state per key (``create`` and
-    ``add``); only the partials are shuffled, by key, and each reducer task
-    folds the partials of its keys (``merge``) and emits ``result``.  Python is
-    called once per batch of rows, never once per group.
+    Map tasks fold their rows into partial states (``create`` and ``add``), of at most ``held`` keys at a
+    time; only the partials are shuffled, by key, and sorted.  Each reducer task folds the partials of one
+    key after the other (``merge``) and emits ``result``, so memory doesn't grow with the number of keys.
+    Python is called once per batch of rows, never once per group.
     """
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + list(acc.state_schema.fields))
-    state_names = acc.state_schema.names
     out_schema = T.StructType(key_fields + [T.StructField(result_name, result_type)])
+    partial_arrow, out_arrow, n_keys = to_arrow_schema(partial_schema), to_arrow_schema(out_schema), len(keys)
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict = {}
-        for batch in batches:
-            for rec in batch[keys + [value]].itertuples(index=False, name=None):
-                k, v = rec[:-1], rec[-1]
-                states[k] = acc.add(states.get(k, acc.create()), v)
-        yield pd.DataFrame([k + tuple(s) for k, s in states.items()], columns=keys + state_names)
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*[column.to_pylist() for column in batch.columns])
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def built(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, type=f.type, from_pandas=True) for c, f in zip(columns, schema)], schema=schema)
+
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict = {}
         for batch in batches:
-            for rec in batch[keys + state_names].itertuples(index=False, name=None):
-                k, st = rec[:len(keys)], rec[len(keys):]
-                states[k] = acc.merge(states[k], st) if k in states else acc.merge(acc.create(), st)
-        yield pd.DataFrame([k + (acc.result(s),) for k, s in states.items()], columns=keys + [result_name])
-
-    shuffled = df.select(*keys, value).mapInPandas(partials, partial_schema).repartition(*keys)
-    return shuffled.mapInPandas(finish, out_schema)
+            for *k, v in rows_of(batch):
+                k = tuple(k)
+                states[k] = acc.add(states[k] if k in states else acc.create(), v)
+            if len(states) >= held:
+                yield built([k + tuple(s) for k, s in states.items()], partial_arrow)
+                states = {}
+        yield built([k + tuple(s) for k, s in states.items()], partial_arrow)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = state = None
+        for batch in batches:
+            out = []
+            for row in rows_of(batch):
+                k, part = row[:n_keys], row[n_keys:]
+                if k == key:
+                    state = acc.merge(state, part)
+                    continue
+                if key is not None:
+                    out.append(key + (acc.result(state),))
+                key, state = k, acc.merge(acc.create(), part)
+            yield built(out, out_arrow)
+        if key is not None:
+            yield built([key + (acc.result(state),)], out_arrow)
+
+    shuffled = df.select(*keys, value).mapInArrow(partials, partial_schema).repartition(*keys).sortWithinPartitions(*keys)
+    return shuffled.mapInArrow(finish, out_schema)
 
 
 def _key_changes(table: pa.Table, keys: list[str]) -> np.ndarray:

@@ -4,7 +4,9 @@ import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
+from chronoweave.operators.udfs import aggregate_with
 from chronoweave.plans import udfs as U
 from chronoweave.plans import windows, words
 from tests.conftest import assert_same_rows, duck
@@ -47,3 +49,11 @@ def test_udtf_tokens_agree_with_column_split(spark, table_dir):
 
 def test_keyed_stateful_sessions_are_all_sessions(spark, table_dir):
     assert_same_rows(U.udf_keyed_stateful(spark, table_dir), duck(table_dir), windows.ARRIVAL_SESSIONS_SQL)
+
+
+def test_accumulator_passes_partial_states_on(spark):
+    """Few states held at a time: keys met again later, and null keys, still get one result each."""
+    rows = spark.range(0, 25_000, 1, 1).selectExpr("nullif(id % 700, 0) AS k", "id AS v")
+    means = aggregate_with(rows, ["k"], "v", U.MeanAccumulator(), "mean", T.DoubleType(), held=100).collect()
+    expected = {k or None: [v for v in range(k, 25_000, 700)] for k in range(700)}
+    assert len(means) == 700 and {r["k"]: r["mean"] for r in means} == {k: sum(v) / len(v) for k, v in expected.items()}
