@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "chronoweave", shuffle_partitions: int = 8,
@@ -56,3 +56,10 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this session has written for itself removed when the session's process ends."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` reads; 0 if it isn't known."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 60)  # rows given by the program have no size

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from chronoweave.context import delete_at_exit, work_dir
+from chronoweave.context import delete_at_exit, input_bytes, work_dir
 
 # Input bytes per slice, as Spark estimates them; a session with more shuffle partitions gets as many slices.
 SLICE_BYTES = 256 << 20
@@ -279,10 +279,7 @@ def _combine(p: Prefix, local: Column, carried: Column, carried_val: Column, loc
 
 def slice_count(df: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
     """How many slices to scan ``df`` in: one per ``slice_bytes`` of the files it reads, and at least the shuffle partitions."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
-    known = sum(size for size in sizes if size < 1 << 60)  # rows given by the program have no size
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-known // slice_bytes))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-input_bytes(df) // slice_bytes))
 
 
 def ordered_scan(df: DataFrame, order: list[str], prefixes: list[Prefix], keys: list[str] | None = None,

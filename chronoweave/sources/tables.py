@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoweave.context import input_bytes
+
 USER_EVENTS = T.StructType([
     T.StructField("shard", T.IntegerType()),
     T.StructField("offset", T.LongType()),
@@ -116,16 +118,23 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.parquet(os.path.join(base_dir, f"{name}*.parquet"))
 
 
+#: Bytes of the files read whose records one task compares; they take some 20 times as much in memory.
+COMPARED_BYTES = 8 << 20
+
+
 def distinct_log_records(df: DataFrame) -> DataFrame:
     """Drop records a restarted log reader delivered twice: one row per (shard, offset).
 
     A re-delivered record is an exact copy of the original, so removing exact
-    duplicate rows keeps one row per (shard, offset).  ``distinct`` is a hash
-    aggregate with a partial step in every map task, so piles of copies
-    collapse before the shuffle (``dropDuplicates`` on the key alone would need
-    a sort-based ``first`` over the other columns).
+    duplicate rows keeps one row per (shard, offset).  The number of tasks follows the
+    size of the files, so the rows that a task compares, and what later steps
+    make of them in the same task, stay as many however long the log is.
     """
-    return df.distinct()
+    known = input_bytes(df)
+    if not known:
+        return df.distinct()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-known // COMPARED_BYTES))
+    return df.repartition(tasks, *LOG_KEY).distinct()
 
 
 def event_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Line sources, schema-driven parsing and generated sensor rounds."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoweave.sources import tables
 from chronoweave.sources.generated import sensor_rounds
 from chronoweave.sources.text import parse_delimited
 
@@ -63,3 +65,12 @@ def test_custom_reader_hooks_run_per_partition(spark, sf0001):
     df = read_partitioned(spark, f"{sf0001}/user_events.parquet", SCHEMAS["user_events"], reader_cls=EvenOffsets)
     offsets = [r.offset for r in df.select("offset").collect()]
     assert offsets and all(o % 2 == 0 for o in offsets)
+
+
+def test_tasks_that_remove_copies_follow_the_size_of_the_log(spark, tmp_path, monkeypatch):
+    rows = spark.range(20_000).selectExpr("int(id % 4) AS shard", "id AS offset", "xxhash64(id) AS guid")
+    rows.unionAll(rows).write.parquet(str(tmp_path / "log"))
+    monkeypatch.setattr(tables, "COMPARED_BYTES", 10_000, raising=False)
+    kept = tables.distinct_log_records(spark.read.parquet(str(tmp_path / "log")))
+    assert kept.count() == 20_000
+    assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
