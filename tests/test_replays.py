@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from chronoweave.streaming import replays
 from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 
@@ -48,3 +49,10 @@ def test_each_offset_once_and_full_blocks_shrink(spark, tmp_path):
     assert sorted(map(repr, (tuple(r["r"]) for r in got))) == sorted(map(repr, expected.values()))
     sizes = bitmaps(spark, folder)
     assert sizes == {(s, b): 0 if b < 4 else 8 for s in range(3) for b in range(5)}
+
+
+def test_a_processor_is_handed_few_rows(spark):
+    # Records of two shards alternate; each block of each shard makes one row.
+    rows = [record(shard, offset, 1) for offset in range(2000) for shard in (0, 1)]
+    parcels = replays.parcels(spark.createDataFrame(rows, SCHEMA).coalesce(1), block=500).select("shard", "_block").collect()
+    assert sorted(map(tuple, parcels)) == [(shard, block) for shard in (0, 1) for block in range(4)]
