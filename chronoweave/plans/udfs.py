@@ -23,7 +23,7 @@ from chronoweave.sources.custom import read_partitioned
 from chronoweave.sources.tables import SCHEMAS, distinct_log_records, load_table, stream_table, table_path, timed_events
 from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
-from chronoweave.streaming.state import GapSessions, current_sessions, keyed_state_stream, session_schema
+from chronoweave.streaming.state import current_sessions, gap_sessions, session_schema
 
 # Free-text spellings of gender seen in profile changelogs, and what they mean.
 GENDER_SPELLINGS = {"male": "male", "m": "male", "man": "male",
@@ -179,7 +179,7 @@ def udf_keyed_stateful(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "keyed-sessions")
     events = first_deliveries(stream_table(spark, base_dir, "user_events")).select("guid", "log_time")
     schema = session_schema("guid", T.LongType())
-    sessions = keyed_state_stream(events, ["guid"], GapSessions("guid", "log_time", 30_000), schema)
+    sessions = gap_sessions(events, "guid", "log_time", 30_000)
     run_available(sessions, os.path.join(out_dir, "_checkpoint"), fmt="parquet", path=os.path.join(out_dir, "sessions"))
     return current_sessions(spark.read.schema(schema).parquet(os.path.join(out_dir, "sessions")), "guid")
 

@@ -13,6 +13,7 @@ import time
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,10 +42,6 @@ def _epoch(times: pd.Series, unit: str) -> list[int]:
     return ((times - pd.Timestamp(0)) // pd.Timedelta(1, unit=unit)).astype("int64").tolist()
 
 
-def _millis(times: pd.Series) -> list[int]:
-    return _epoch(times, "ms")
-
-
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [r for r in rows if len(r)]
     if not frames:
@@ -155,6 +152,9 @@ class GapSessions(StatefulProcessor):
     In a stream that keeps running, with ``time_mode="ProcessingTime"``, a timer looks at each key every ``keep_ms`` and
     removes its state when its last time is as long ago; rows after that start sessions of their own.  A run
     over available input must use the mode ``None``, since timers would keep it from ending.
+
+    ``time_col`` holds lists of epoch milliseconds, and times are given as such; :func:`gap_sessions` makes those lists, since
+    Spark hands rows to a processor one by one.
     """
 
     def __init__(self, key: str, time_col: str, gap_ms: int, keep_ms: int = 7 * 86_400_000):
@@ -188,7 +188,7 @@ class GapSessions(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         fresh: dict[int, tuple[int, int]] = {}
         for chunk in rows:  # a busy key's rows are never held all at once
-            fresh = self._merge([(t, *v) for t, v in fresh.items()] + [(t, t, 1) for t in _millis(chunk[self.time_col])])
+            fresh = self._merge([(t, *v) for t, v in fresh.items()] + [(int(t), int(t), 1) for times in chunk[self.time_col] for t in times])
         before, version = self._stored()
         version = max(version + 1, time.time_ns() // 1_000_000)
         after = self._merge([(t, *v) for now in (before, fresh) for t, v in now.items()])
@@ -199,8 +199,7 @@ class GapSessions(StatefulProcessor):
         if not before and now > 0:  # there is no such time without timers
             self.handle.registerTimer(now + self.keep_ms)
         yield pd.DataFrame({self.key: [key[0]] * len(changed),
-                            "session_start": pd.to_datetime(list(changed), unit="ms", utc=True),
-                            "session_end": pd.to_datetime([last + self.gap_ms for last, _ in changed.values()], unit="ms", utc=True),
+                            "session_start": list(changed), "session_end": [last + self.gap_ms for last, _ in changed.values()],
                             "events": [events for _, events in changed.values()], "version": [version] * len(changed)})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -215,6 +214,41 @@ class GapSessions(StatefulProcessor):
         pass
 
 
+#: Rows that a task gathers before it lists the times of each key.
+GATHERED_ROWS = 2_000_000
+
+
+def _times_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per key with all its times, from rows of a key and a time."""
+
+    def listed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        key, times = rows.column_names
+        lists = rows.group_by(key).aggregate([(times, "list")])
+        yield from lists.select([key, f"{times}_list"]).rename_columns([key, times]).to_batches(max_chunksize=10_000)
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= GATHERED_ROWS:
+            yield from listed(held)
+            held, size = [], 0
+    if held:
+        yield from listed(held)
+
+
+def gap_sessions(events: DataFrame, key: str, time_col: str, gap_ms: int, time_mode: str = "None") -> DataFrame:
+    """What :class:`GapSessions` emits for a stream of events, in the columns of :func:`session_schema`."""
+    key_type = events.schema[key].dataType
+    times = events.select(key, F.unix_millis(time_col).alias("times")).repartition(key)
+    lists = times.mapInArrow(_times_by_key, T.StructType([T.StructField(key, key_type), T.StructField("times", T.ArrayType(T.LongType()))]))
+    schema = session_schema(key, key_type)
+    in_millis = T.StructType([T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.TimestampType) and f.name != key else f.dataType) for f in schema])
+    emitted = keyed_state_stream(lists, [key], GapSessions(key, "times", gap_ms), in_millis, time_mode=time_mode)
+    return emitted.select(key, *[F.timestamp_millis(c).alias(c) for c in ("session_start", "session_end")], "events", "version")
+
+
 def session_schema(key: str, key_type: T.DataType) -> T.StructType:
     """The columns that :class:`GapSessions` emits."""
     return T.StructType([T.StructField(key, key_type), T.StructField("session_start", T.TimestampType()),

@@ -120,6 +120,12 @@ def test_keyed_sessions_are_whole_however_the_log_arrives(spark, sf0001, tmp_pat
     _same(windows.arrival_sessions(spark, sf0001), got)
 
 
+def test_sessions_are_made_from_one_row_per_key():
+    batches = [pa.RecordBatch.from_pydict({"k": keys, "t": times}) for keys, times in [([7, 8, 7], [30, 10, 20]), ([None, 7], [5, 40])]]
+    rows = [r for batch in state._times_by_key(iter(batches)) for r in batch.to_pylist()]
+    assert sorted((r["k"] or 0, sorted(r["t"])) for r in rows) == [(0, [5]), (7, [20, 30, 40]), (8, [10])]
+
+
 def test_timer_removes_only_the_state_of_idle_keys():
     from types import SimpleNamespace
 
