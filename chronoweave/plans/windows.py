@@ -12,14 +12,14 @@ Each ``*_SQL`` constant states the same result for DuckDB over the raw tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoweave.operators.count_windows import tumbling_count_windows
 from chronoweave.operators.scan import Prefix, ordered_scan
 from chronoweave.operators.sessions import sessions
 from chronoweave.operators.time import millis_to_time, time_millis, with_arrival_clock, with_window
-from chronoweave.sources.tables import ARRIVAL_ORDER, event_log, timed_events
+from chronoweave.sources.tables import ARRIVAL_ORDER, event_log, spread_log, timed_events
 
 SLIDE_SIZE = "30 seconds"
 SLIDE_STEP = "10 seconds"
@@ -159,6 +159,22 @@ def _windowed(events: DataFrame, time_col: str, size: str, slide: str | None = N
     return with_window(events, time_col, size, slide)
 
 
+def _events_and_users(windowed: DataFrame, keys: list[str], copies: int = 1, total: str | None = None) -> DataFrame:
+    """Events, distinct users and, with ``total``, the sum of that column per window and ``keys``.
+
+    Counting per user first makes the count of distinct users a plain count.  That step holds a row for each user of each window, so
+    its tasks follow the size of the log; ``copies`` is the number of windows that an event is in.
+    """
+    window = [*keys, "window_start", "window_end"]
+
+    def sums(column: Column) -> list[Column]:
+        return [F.sum(column).alias(f"total_{total}")] if total else []
+
+    by_user = spread_log(windowed, *window, "guid", copies=copies).groupBy(*window, "guid").agg(
+        F.count(F.lit(1)).alias("events"), *sums(F.col(total or "guid").cast("bigint")))
+    return by_user.groupBy(*window).agg(F.sum("events").alias("events"), F.count("guid").alias("users"), *sums(F.col(f"total_{total}")))
+
+
 def kind_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct users per event kind in 30 s tumbling event-time windows."""
     events = timed_events(spark, base_dir, ["guid", "event_name"]).withColumn("event_time", millis_to_time("ts_ms"))
@@ -179,10 +195,7 @@ FROM w GROUP BY event_name, ws
 def global_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events, distinct users and time spent over all keys in 30 s windows every 10 s."""
     events = timed_events(spark, base_dir, ["guid", "duration_ms"]).withColumn("event_time", millis_to_time("ts_ms"))
-    return (_windowed(events, "event_time", SLIDE_SIZE, SLIDE_STEP)
-            .groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users"),
-                 F.sum(F.col("duration_ms").cast("bigint")).alias("total_duration_ms")))
+    return _events_and_users(_windowed(events, "event_time", SLIDE_SIZE, SLIDE_STEP), [], copies=3, total="duration_ms")
 
 
 GLOBAL_SLIDING_COUNTS_SQL = f"""
@@ -198,10 +211,7 @@ FROM w GROUP BY ws
 def global_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events, distinct users and time spent over all keys in 30 s tumbling windows."""
     events = timed_events(spark, base_dir, ["guid", "duration_ms"]).withColumn("event_time", millis_to_time("ts_ms"))
-    return (_windowed(events, "event_time", SLIDE_SIZE)
-            .groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users"),
-                 F.sum(F.col("duration_ms").cast("bigint")).alias("total_duration_ms")))
+    return _events_and_users(_windowed(events, "event_time", SLIDE_SIZE), [], total="duration_ms")
 
 
 GLOBAL_TUMBLING_COUNTS_SQL = f"""
@@ -233,9 +243,7 @@ FROM w GROUP BY event_name, ws_us
 
 def arrival_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct users over all keys in 30 s arrival-time windows every 10 s."""
-    return (_windowed(event_log(spark, base_dir, ["log_time", "guid"]), "log_time", SLIDE_SIZE, SLIDE_STEP)
-            .groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users")))
+    return _events_and_users(_windowed(event_log(spark, base_dir, ["log_time", "guid"]), "log_time", SLIDE_SIZE, SLIDE_STEP), [], copies=3)
 
 
 ARRIVAL_SLIDING_COUNTS_SQL = f"""

@@ -122,19 +122,25 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 COMPARED_BYTES = 8 << 20
 
 
+def spread_log(df: DataFrame, *keys: str, copies: int = 1) -> DataFrame:
+    """Bring rows with equal ``keys`` together, in as many tasks as the size of the files read asks for.
+
+    What a task holds thus stays as much however long the log is.  ``copies`` is how many rows each record has become.  Rows
+    that come from no files are left as they are.
+    """
+    known = input_bytes(df)
+    if not known:
+        return df
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-known * copies // COMPARED_BYTES)), *keys)
+
+
 def distinct_log_records(df: DataFrame) -> DataFrame:
     """Drop records a restarted log reader delivered twice: one row per (shard, offset).
 
     A re-delivered record is an exact copy of the original, so removing exact
-    duplicate rows keeps one row per (shard, offset).  The number of tasks follows the
-    size of the files, so the rows that a task compares, and what later steps
-    make of them in the same task, stay as many however long the log is.
+    duplicate rows keeps one row per (shard, offset).
     """
-    known = input_bytes(df)
-    if not known:
-        return df.distinct()
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-known // COMPARED_BYTES))
-    return df.repartition(tasks, *LOG_KEY).distinct()
+    return spread_log(df, *LOG_KEY).distinct()
 
 
 def event_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:

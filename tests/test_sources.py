@@ -1,9 +1,13 @@
 """Line sources, schema-driven parsing and generated sensor rounds."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoweave.context import input_bytes
+from chronoweave.plans import windows
 from chronoweave.sources import tables
 from chronoweave.sources.generated import sensor_rounds
 from chronoweave.sources.text import parse_delimited
@@ -74,3 +78,14 @@ def test_tasks_that_remove_copies_follow_the_size_of_the_log(spark, tmp_path, mo
     kept = tables.distinct_log_records(spark.read.parquet(str(tmp_path / "log")))
     assert kept.count() == 20_000
     assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
+
+
+@pytest.mark.parametrize("job", [windows.arrival_sliding_counts, windows.global_sliding_counts, windows.global_tumbling_counts])
+def test_tasks_that_count_users_follow_the_size_of_the_log(spark, tmp_path, monkeypatch, job):
+    rows = spark.range(20_000).selectExpr("int(id % 4) AS shard", "id AS offset", "timestamp_seconds(id) AS log_time", "id % 900 AS guid", "'e01' AS event_name",
+                                          "id * 1000 AS ts_ms", "string(id % 50) AS page_id", "int(id % 7) AS duration_ms")
+    rows.write.parquet(str(tmp_path / "user_events.parquet"))
+    monkeypatch.setattr(tables, "COMPARED_BYTES", 10_000)
+    plan = job(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    tasks = [int(n) for keys, n in re.findall(r"RepartitionByExpression \[(.*?)\], (\d+)", plan) if "guid" in keys]
+    assert tasks and min(tasks) >= input_bytes(tables.load_table(spark, str(tmp_path), "user_events")) / 10_000 > 4
