@@ -178,9 +178,7 @@ def _events_and_users(windowed: DataFrame, keys: list[str], copies: int = 1, tot
 def kind_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct users per event kind in 30 s tumbling event-time windows."""
     events = timed_events(spark, base_dir, ["guid", "event_name"]).withColumn("event_time", millis_to_time("ts_ms"))
-    return (_windowed(events, "event_time", SLIDE_SIZE)
-            .groupBy("event_name", "window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("guid").alias("users")))
+    return _events_and_users(_windowed(events, "event_time", SLIDE_SIZE), ["event_name"])
 
 
 KIND_TUMBLING_COUNTS_SQL = f"""
