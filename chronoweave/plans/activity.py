@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoweave.context import work_dir
-from chronoweave.sources.tables import stream_table, timed_events
+from chronoweave.sources.tables import spread_log, stream_table, timed_events
 from chronoweave.streaming.replays import first_deliveries
 from chronoweave.streaming.runs import run_available
 from chronoweave.streaming.tables import BatchTableSink, read_batch_table
@@ -20,11 +20,11 @@ def hot_pages(spark: SparkSession, base_dir: str, most: int = 10) -> DataFrame:
     """The ``most`` visited pages of every hour of event time, ranked by events, then users, then page_id.
 
     Events are first counted per page and user, which spreads a very popular page over
-    many tasks and makes the count of distinct users a plain count.
+    many tasks and makes the count of distinct users a plain count.  Those tasks follow the size of the log.
     """
     events = timed_events(spark, base_dir, ["guid", "page_id"]).filter("page_id is not null")
     start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(HOUR_MS))
-    by_user = events.groupBy(start.alias("start"), "page_id", "guid").count()
+    by_user = spread_log(events.withColumn("start", start), "start", "page_id", "guid").groupBy("start", "page_id", "guid").count()
     pages = by_user.groupBy("start", "page_id").agg(F.sum("count").alias("events"), F.count("*").alias("users"))
     rank = F.row_number().over(Window.partitionBy("start").orderBy(F.desc("events"), F.desc("users"), "page_id"))
     return pages.withColumn("rank", rank).filter(F.col("rank") <= most).select(

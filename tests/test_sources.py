@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronoweave.context import input_bytes
-from chronoweave.plans import windows
+from chronoweave.plans import activity, windows
 from chronoweave.sources import tables
 from chronoweave.sources.generated import sensor_rounds
 from chronoweave.sources.text import parse_delimited
@@ -80,7 +80,7 @@ def test_tasks_that_remove_copies_follow_the_size_of_the_log(spark, tmp_path, mo
     assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
 
 
-@pytest.mark.parametrize("job", [windows.arrival_sliding_counts, windows.global_sliding_counts, windows.global_tumbling_counts, windows.kind_tumbling_counts])
+@pytest.mark.parametrize("job", [windows.arrival_sliding_counts, windows.global_sliding_counts, windows.global_tumbling_counts, windows.kind_tumbling_counts, activity.hot_pages])
 def test_tasks_that_count_users_follow_the_size_of_the_log(spark, tmp_path, monkeypatch, job):
     rows = spark.range(20_000).selectExpr("int(id % 4) AS shard", "id AS offset", "timestamp_seconds(id) AS log_time", "id % 900 AS guid", "'e01' AS event_name",
                                           "id * 1000 AS ts_ms", "string(id % 50) AS page_id", "int(id % 7) AS duration_ms")
