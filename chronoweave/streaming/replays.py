@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -99,9 +98,12 @@ class FirstDeliveries(StatefulProcessor):
 
     def _first(self, records: pa.Table) -> pa.Table:
         """One record per offset: the one with the smallest ``prefer``, or else the first."""
-        if self.prefer is not None:
-            records = records.take(pc.sort_indices(records, [(self.prefer, "ascending")]))
-        return records.take(np.sort(np.unique(self._places(records), return_index=True)[1]))
+        places = self._places(records)
+        if np.bincount(places, minlength=1).max() <= 1:
+            return records
+        order = np.lexsort((places,) if self.prefer is None else (records[self.prefer].to_numpy(), places))
+        first = order[np.r_[True, np.diff(places[order]) > 0]]
+        return records.combine_chunks().take(np.sort(first))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         bits = bytes(self.seen.get()[0]) if self.seen.exists() else bytes(-(-self.block // 8))
@@ -110,18 +112,23 @@ class FirstDeliveries(StatefulProcessor):
                 pass
             return
         seen = np.unpackbits(np.frombuffer(bits, "u1"), count=self.block).astype(bool)
-        before, held = seen.copy(), self.schema.empty_table()
+        before, held, size = seen.copy(), [], 0
         for parcel in (parcel for chunk in rows for parcel in chunk["records"]):
             records = pa.Table.from_batches([_opened(parcel, self.schema)])
             places = self._places(records)
             fresh = records.filter(~(seen if self.prefer is None else before)[places])
             seen[places] = True
-            if self.prefer is not None:
-                held = self._first(pa.concat_tables([held, fresh]))
-            elif len(fresh):
-                yield pd.DataFrame({"records": list(_packed(self._first(fresh)))})
-        if len(held):
-            yield pd.DataFrame({"records": list(_packed(held))})
+            if self.prefer is None:
+                if len(fresh):
+                    yield pd.DataFrame({"records": list(_packed(self._first(fresh)))})
+                continue
+            held.append(fresh)
+            size += len(fresh)
+            if size >= 2 * self.block:  # at most a block remains, so each record is compared a few times, however many parcels come
+                held = [self._first(pa.concat_tables(held))]
+                size = len(held[0])
+        if size:
+            yield pd.DataFrame({"records": list(_packed(self._first(pa.concat_tables(held))))})
         self.seen.update((b"" if seen.all() else np.packbits(seen).tobytes(),))
 
     def close(self) -> None:

@@ -13,6 +13,7 @@ output and changes nothing else.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,16 +50,23 @@ class RoundWindows:
     marker: Column | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col(self.time_ms).isNotNull()).persist()
+        held = []
+
+        def once(rows: DataFrame) -> DataFrame:
+            """Rows that several steps use and only the first computes."""
+            held.append(rows.persist())
+            return held[-1]
+
         try:
-            self._advance(batch, batch_id)
+            self._advance(once(batch.filter(F.col(self.time_ms).isNotNull())), batch_id, once)
         finally:
-            batch.unpersist()
+            for rows in reversed(held):
+                rows.unpersist()
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+    def _advance(self, batch: DataFrame, batch_id: int, once: Callable[[DataFrame], DataFrame]) -> None:
         before, windows = self._state(batch.sparkSession, batch.schema, batch_id - 1)
         # The clock of each round: one row for each, so a task and a broadcast hold them all.
-        rounds = batch.groupBy(F.col(self.round).alias("_round")).agg(F.max(self.time_ms).alias("newest"))
+        rounds = once(batch.groupBy(F.col(self.round).alias("_round")).agg(F.max(self.time_ms).alias("newest")))
         earlier = F.max("newest").over(Window.orderBy("_round").rowsBetween(Window.unboundedPreceding, -1))
         clocks = rounds.select("_round", F.greatest(earlier, F.lit(before).cast("long")).alias("clock"))
         after = max((t for t in (before, rounds.agg(F.max("newest")).first()[0]) if t is not None), default=None)
@@ -73,13 +81,11 @@ class RoundWindows:
         if self.marker is None:  # then on-time records come before all firings of their window and need no order
             on_time = records.filter("kind is null").groupBy(*self.keys, "start").agg(*[F.sum(c).alias(c) for c in _SUMS])
             records = records.filter("kind is not null").unionByName(on_time, allowMissingColumns=True)
+            records = once(records)  # late records and a row per window
         parts = records.unionByName(windows, allowMissingColumns=True)
-        sums = parts.groupBy(*self.keys, "start").agg(*[F.sum(c).alias(c) for c in _SUMS]).persist()
-        try:
-            self._write(self._by_record(parts).unionByName(self._on_time(sums, before, after), allowMissingColumns=True), "firings", batch_id)
-            self._write(sums.filter(self._end() + self.lateness_ms > after) if after is not None else sums, "windows", batch_id)
-        finally:
-            sums.unpersist()
+        sums = once(parts.groupBy(*self.keys, "start").agg(*[F.sum(c).alias(c) for c in _SUMS]))
+        self._write(self._by_record(parts).unionByName(self._on_time(sums, before, after), allowMissingColumns=True), "firings", batch_id)
+        self._write(sums.filter(self._end() + self.lateness_ms > after) if after is not None else sums, "windows", batch_id)
         self._write(batch.sparkSession.createDataFrame([(after,)], "clock long"), "clock", batch_id)
 
     def _records(self, accepted: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import datetime
 import random
+from types import SimpleNamespace
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chronoweave.streaming import replays
-from chronoweave.streaming.replays import first_deliveries
+from chronoweave.streaming.replays import FirstDeliveries, first_deliveries
 from chronoweave.streaming.runs import run_available
 
 SCHEMA = "shard int, offset long, at timestamp, big long, part double, name string, round long"
@@ -56,3 +59,21 @@ def test_a_processor_is_handed_few_rows(spark):
     rows = [record(shard, offset, 1) for offset in range(2000) for shard in (0, 1)]
     parcels = replays.parcels(spark.createDataFrame(rows, SCHEMA).coalesce(1), block=500).select("shard", "_block").collect()
     assert sorted(map(tuple, parcels)) == [(shard, block) for shard in (0, 1) for block in range(4)]
+
+
+def test_a_block_in_many_parcels_is_compared_few_times():
+    compared = []
+
+    class Counting(FirstDeliveries):
+        def _first(self, records):
+            compared.append(len(records))
+            return super()._first(records)
+
+    records = pa.table({"offset": [*range(64)] * 5, "round": [r for r in (3, 1, 2, 5, 4) for _ in range(64)]})
+    parcels = [parcel for i in range(len(records)) for parcel in replays._packed(records.slice(i, 1))]
+    processor = Counting(records.schema, "offset", 64, "round")
+    processor.seen = SimpleNamespace(exists=lambda: False, update=lambda _: None)
+    out = pd.concat(processor.handleInputRows((0, 0), iter([pd.DataFrame({"records": parcels})]), None))
+    first = pa.Table.from_batches([replays._opened(parcel, records.schema) for parcel in out["records"]])
+    assert sorted(first.to_pylist(), key=lambda r: r["offset"]) == [{"offset": i, "round": 1} for i in range(64)]
+    assert sum(compared) <= 3 * len(records)
